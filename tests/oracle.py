@@ -36,16 +36,14 @@ def _norm(v):
         return v
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return _norm(v.asDict())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
 def spark_rows(df):
-    import os as _os
-    tz = _os.environ.get("TZ")
     rows = df.collect()
     out = []
     for r in rows:
