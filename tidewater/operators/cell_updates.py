@@ -78,7 +78,7 @@ def append_values(cells: DataFrame, changes: DataFrame, default_ts: int = DEFAUL
     written as one new version at ``default_ts``; a missing cell starts empty."""
     ap = _op(changes, "append")
     parts = F.array_sort(F.collect_list(F.struct("seq", "value")))
-    suffix = F.aggregate(parts, F.lit(bytearray()), lambda acc, x: F.concat(acc, x["value"]))
+    suffix = F.aggregate(parts, F.lit(bytearray()), lambda acc, x: F.concat(acc, F.coalesce(x["value"], F.lit(bytearray()))))
     suffixes = ap.groupBy(*CELL_KEY).agg(suffix.alias("_suffix"))
     cur = _current_of(cells, ap).select(*CELL_KEY, F.col("value").alias("_cur"))
     writes = (suffixes.join(cur, CELL_KEY, "left")
@@ -137,7 +137,7 @@ aggregate(events, coalesce(state, cast(array() AS array<struct<ts: bigint, value
     WHEN 'check_put' THEN
       CASE WHEN (e.expected IS NULL AND size(acc) = 0) OR (size(acc) > 0 AND {_CUR}.value = e.expected)
            THEN {_PUT.format(value='e.value')} ELSE acc END
-    WHEN 'append' THEN {_PUT.format(value=f"concat(coalesce({_CUR}.value, X''), e.value)")}
+    WHEN 'append' THEN {_PUT.format(value=f"concat(coalesce({_CUR}.value, X''), coalesce(e.value, X''))")}
     WHEN 'increment' THEN
       CASE WHEN (size(acc) = 0 OR ({_CUR_TEXT} RLIKE '{INT_PATTERN}' AND try_cast({_CUR_TEXT} AS BIGINT) IS NOT NULL))
                 AND {_DELTA_TEXT} RLIKE '{INT_PATTERN}' AND try_cast({_DELTA_TEXT} AS BIGINT) IS NOT NULL

@@ -267,7 +267,7 @@ def append_values(spark: SparkSession, base: str) -> DataFrame:
     return _write_back(spark, U.append_values(cells(spark, base), cell_changes(spark, base)), "appended")
 
 
-APPEND_VALUES_SQL = f"""WITH a AS (SELECT rowkey, family, qualifier, list_reduce(list(value ORDER BY seq), lambda x, y: x || y) AS suffix
+APPEND_VALUES_SQL = f"""WITH a AS (SELECT rowkey, family, qualifier, list_reduce(list(coalesce(value, ''::BLOB) ORDER BY seq), lambda x, y: x || y) AS suffix
   FROM cell_changes WHERE lower(op) = 'append' GROUP BY ALL),
 w AS (SELECT a.rowkey, a.family, a.qualifier, {DEFAULT_TS}::BIGINT AS ts, coalesce(cur.value, ''::BLOB) || a.suffix AS value
   FROM a LEFT JOIN {_CUR} cur USING (rowkey, family, qualifier))
