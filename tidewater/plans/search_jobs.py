@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.encoding import day_of_timestamp
 from tidewater.sources.tables import stream_lines
-from tidewater.streaming.jobs import search_terms
+from tidewater.streaming import jobs as stream_jobs
 
 
 def heavy_hitters(terms: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -28,4 +28,4 @@ def heavy_hitters(terms: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def search_heavy_hitters_approx(spark: SparkSession, base: str) -> DataFrame:
-    return heavy_hitters(search_terms(stream_lines(spark, base, "search")), 0.01)
+    return heavy_hitters(stream_jobs.search_terms(stream_lines(spark, base, "search")), 0.01)
