@@ -63,13 +63,13 @@ def conditional_upsert(cells: DataFrame, changes: DataFrame, default_ts: int = D
     cp = _with_ts(_op(changes, "check_put"), default_ts)
     first_seq = cp.groupBy(*CELL_KEY).agg(F.min("seq").alias("_first"))
     cur = _current_of(cells, cp).select(*CELL_KEY, F.col("value").alias("_cur"))
-    judged = (cp.join(first_seq, CELL_KEY).join(cur, CELL_KEY, "left")
+    checked = (cp.join(first_seq, CELL_KEY).join(cur, CELL_KEY, "left")
               .withColumn("applied",
                           (F.col("seq") == F.col("_first")) &
                           F.coalesce((F.col("expected").isNull() & F.col("_cur").isNull()) |
                                      (F.col("_cur") == F.col("expected")), F.lit(False))))
-    report = judged.select(F.col("seq").cast("long"), F.col("applied"))
-    writes = judged.filter("applied").select(*CELL_COLUMNS)
+    report = checked.select(F.col("seq").cast("long"), F.col("applied"))
+    writes = checked.filter("applied").select(*CELL_COLUMNS)
     return upsert(cells, writes), report
 
 
