@@ -1,10 +1,8 @@
-"""Connected components of an edge list, by iterated minimum-label propagation.
+"""Connected components of an edge list by alternating stars.
 
-Each round joins the edges with the current labels and keeps the smallest
-label seen per node; a round's labels are checkpointed so lineage stays one
-round long. Rounds stop when no label changes (the count of changed labels is
-the only value the driver sees). The number of rounds is bounded by the
-component diameter.
+A large-star step links every larger neighbour of a node to the smallest node it knows; a small-star step does the same
+with the smaller neighbours. Both keep the components and flatten them, so long chains take a number of rounds that grows
+with the logarithm of their length. Each round is checkpointed, and the rounds end when the edges no longer change.
 """
 
 from __future__ import annotations
@@ -15,26 +13,34 @@ from pyspark.sql import functions as F
 from tidewater.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 1000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionAll(edges.select("low", "high")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    return (both.filter("other > node").join(least, "node")
+            .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = edges.join(least, "high").filter("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.unionAll(least.toDF("high", "low")).distinct()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node, group_id``: group_id is the smallest node of the node's component.
 
-    ``edges`` has columns ``a, b`` (undirected); ``nodes`` (column ``node``)
-    may add isolated nodes.
+    ``edges`` has columns ``a, b`` (undirected); ``nodes`` (column ``node``) may add isolated nodes.
     """
-    both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct())
-    both = cut_lineage(both)
-    all_nodes = both.select(F.col("src").alias("node"))
+    members = edges.select(F.explode(F.array("a", "b")).alias("node"))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = cut_lineage(all_nodes.distinct().select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = cut_lineage(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+        members = members.unionByName(nodes.select("node"))
+    now = cut_lineage(edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    before = None
+    while True:
+        state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.bit_xor(F.xxhash64("low", "high"))).first()
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("group_id"))
+        before = state
+        now = cut_lineage(_small_star(_large_star(now)))
+    labels = now.select(F.col("high").alias("node"), F.col("low").alias("group_id"))
+    return members.distinct().join(labels, "node", "left").select("node", F.coalesce("group_id", "node").alias("group_id"))
