@@ -13,13 +13,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.marking import mark_ids
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 BLANKS = r"[\x20\x09-\x0D]+"
 BITS = 60  # of a fingerprint
 OWNED = 500_000  # fingerprints that one owner compares, about
-WORDS = 1 << 17  # of 64 bits, in the bitmap of suspects
 
 
 def normal_text(text: str = "text") -> Column:
@@ -92,30 +92,12 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return materialize(rows.withColumn("fingerprint", number), "fingerprints")
 
 
-def mark_suspects(docs: DataFrame, suspects: DataFrame, doc_id: str) -> DataFrame:
-    """``docs`` with _suspect, true for all rows that share an id with a suspect and for few others.
-
-    The ids are kept as a bitmap of WORDS * 64 bits, which every task gets whatever the corpus' size. Grouping marked rows by
-    text then gives the truth, so more of them cost time but do no harm.
-    """
-    def word(hashed: Column) -> Column:
-        return F.pmod(F.shiftright(hashed, 6), F.lit(WORDS))
-
-    hashed = F.xxhash64(F.col("id"))
-    bit = F.expr("shiftleft(1L, cast(_hash & 63 as int))")
-    words = (suspects.select(hashed.alias("_hash")).groupBy(word(F.col("_hash")).alias("_word"))
-             .agg(F.bit_or(bit).alias("_bits")))
-    marked = docs.withColumn("_hash", F.xxhash64(F.col(f"`{doc_id}`"))).withColumn("_word", word(F.col("_hash")))
-    return (marked.join(F.broadcast(words), "_word", "left")
-            .withColumn("_suspect", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_hash", "_word", "_bits"))
-
-
 def group_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row of ``docs``: doc_id, keep_id (the smallest id with an equal text, null last), group_size, kept and
     text_sha256 (of the text with single spaces). Of repeated rows one is kept."""
     prints = fingerprints(docs, doc_id, text)
     suspects = materialize(find_suspects(prints), "suspects")
-    same_bytes = (mark_suspects(docs, suspects, doc_id).filter("_suspect").groupBy(normal_text(text).alias("normal"))
+    same_bytes = (mark_ids(docs, suspects.select("id"), doc_id).filter("_marked").groupBy(normal_text(text).alias("normal"))
                   .agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
                   .select(F.sha2("normal", 256).alias("digest"), "size"))
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first")
@@ -131,12 +113,12 @@ def group_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each text: that of the smallest id, null last."""
     suspects = materialize(find_suspects(fingerprints(docs, doc_id, text)), "suspects")
-    marked = mark_suspects(docs, suspects, doc_id)
+    marked = mark_ids(docs, suspects.select("id"), doc_id)
     columns = [F.col(f"`{c}`") for c in docs.columns]
     order = F.struct(F.col(f"`{doc_id}`").isNull(), F.col(f"`{doc_id}`"))
-    first = (marked.filter("_suspect").groupBy(normal_text(text)).agg(F.min_by(F.struct(*columns), order).alias("_row"))
+    first = (marked.filter("_marked").groupBy(normal_text(text)).agg(F.min_by(F.struct(*columns), order).alias("_row"))
              .select("_row.*"))
-    return marked.filter("not _suspect").select(*columns).unionByName(first)
+    return marked.filter("not _marked").select(*columns).unionByName(first)
 
 
 def exact_copies(spark, base: str) -> DataFrame:

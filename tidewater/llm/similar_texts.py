@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import text_slices, texts_of
-from tidewater.llm.shingles import mixed, set_number, shingle_sets
+from tidewater.llm.marking import mark_ids
+from tidewater.llm.shingles import set_number, shingle_sets
 from tidewater.operators.graph import connected_components
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
@@ -230,7 +231,7 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
               .select(F.col("id").alias("_id"), "copies", F.when(single, 0).otherwise(F.col("part")).alias("part"),
                       F.when(single, F.pmod(F.xxhash64("group_id"), F.lit(tasks))).otherwise(F.col("group_id")).alias("place"),
                       F.when(single, -1).otherwise(F.col("meeting.low")).alias("low"), F.when(single, -1).otherwise(F.col("meeting.high")).alias("high")))
-    compared = own.join(placed, F.col("id").eqNullSafe(F.col("_id"))).select("text", "copies", "part", "place", "low", "high")
+    compared = mark_ids(own, related.select("id"), "id").filter("_marked").join(placed, F.col("id").eqNullSafe(F.col("_id"))).select("text", "copies", "part", "place", "low", "high")
     found = materialize(compared.groupBy("place", "low", "high").applyInArrow(lambda t: compare(t, width, percent), "a long, b long, links long"), "shingle-links")
     groups = connected_components(found.filter("b is not null").select("a", "b"))
     smallest = groups.join(sets.select("node", "id"), "node")
