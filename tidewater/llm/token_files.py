@@ -22,7 +22,7 @@ from tidewater.llm.tokens import Encoder, vocabulary_path
 from tidewater.session import work_path
 from tidewater.sources.tables import read_table
 
-WIDTHS = (4, 6, 8, 10, 12, 15, 20)  # bits of an id, by selector
+WIDTHS = (6, 10, 12, 15, 20)  # bits of an id, by selector
 COUNTS = tuple(60 // w for w in WIDTHS)
 ESCAPE = (1 << WIDTHS[-1]) - 1
 

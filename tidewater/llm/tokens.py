@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,53 +31,53 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
+class Pieces(dict):
+    """Ids of pieces of text as little-endian 32-bit numbers, made when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if piece.isalpha() or piece[:1] == " " and piece[1:].isalpha():  # one token of the split pattern
+            spelt = piece.encode("utf-8").decode("latin-1").translate(ALPHABET)
+            ids = array("I", [t.id for t in self.merge(spelt)]).tobytes()
+        elif m := WORD_AND_MARK.fullmatch(piece):
+            ids = self[m[1]] + self[m[2]]
+        else:
+            ids = encode_whole(self.tokenizer, [piece])[0]
+        self[piece] = ids
+        return ids
+
+
+def encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class Encoder:
-    """Turns texts into ids, remembering pieces already encoded as little-endian 32-bit numbers."""
+    """Turns texts into ids; the vocabulary is read in the task that needs it."""
 
     def __init__(self, path: str):
         self.path = path
-        self.known: dict[str, bytes] = {}
-        self.tokenizer = None
+        self.pieces: Pieces | None = None
 
     def __reduce__(self):
         return Encoder, (self.path,)
 
-    def encode_words(self, words: set[str]) -> None:
-        """Words, each one token of the split pattern, go straight to the merges."""
-        merge = self.tokenizer.model.tokenize
-        for word in words:
-            spelt = word.encode("utf-8").decode("latin-1").translate(ALPHABET)
-            self.known[word] = np.array([t.id for t in merge(spelt)], dtype="<u4").tobytes()
-
-    def encode_texts(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not seen before; a word and the marks behind it are encoded apart."""
-        if self.tokenizer is None:
+    @property
+    def tokenizer(self) -> Tokenizer:
+        if self.pieces is None:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self.tokenizer = Tokenizer.from_file(self.path)
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        fresh = [p for p in pieces if p not in known]
-        whole = {p for p in fresh if p.isalpha() or p[:1] == " " and p[1:].isalpha()}
-        split = {p: m.groups() for p in fresh if p not in whole and (m := WORD_AND_MARK.fullmatch(p))}
-        self.encode_words({w for w in whole.union(m[0] for m in split.values()) if w not in known})
-        rest = list({p for p in fresh if p not in whole and p not in split}
-                    .union(m[1] for m in split.values()).difference(known))
-        known.update(zip(rest, self.encode_texts(rest)))
-        for piece, (word, mark) in split.items():
-            known[piece] = known[word] + known[mark]
+            self.pieces = Pieces(Tokenizer.from_file(self.path))
+        return self.pieces.tokenizer
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, END_ID last."""
-        end = np.array([END_ID], dtype="<u4").tobytes()
-        even = [not UNEVEN.search(t) for t in texts]
-        pieces = [t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if e else [] for t, e in zip(texts, even)]
-        self.learn(set().union(*pieces))
-        alone = iter(self.encode_texts([t for t, e in zip(texts, even) if not e]))
-        known = self.known.__getitem__
-        return [np.frombuffer((b"".join(map(known, p)) if e else next(alone)) + end, dtype="<u4")
-                for p, e in zip(pieces, even)]
+        end = array("I", [END_ID]).tobytes()
+        alone = iter(encode_whole(self.tokenizer, [t for t in texts if UNEVEN.search(t)]))
+        known = self.pieces.__getitem__
+        return [np.frombuffer((next(alone) if UNEVEN.search(t) else b"".join(
+            map(known, t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))) + end, dtype="<u4") for t in texts]
