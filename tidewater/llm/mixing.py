@@ -68,7 +68,7 @@ def serve(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: s
     # GROUPS rows per source.
     starts = (groups.withColumn("before", before).withColumnRenamed("source", "_source").withColumnRenamed("_group", "_part")
               .join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source"))
-    within = Window.partitionBy(source, "_group").orderBy("_order", doc_id, text).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(source, "_group").orderBy("_order", doc_id).rowsBetween(Window.unboundedPreceding, 0)
     running = sized.withColumn("_served", F.sum("size").over(within))
     joined = running.join(starts, F.col(f"`{source}`").eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_part")))
     end = F.col("before") + F.col("_served")
