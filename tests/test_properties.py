@@ -35,9 +35,9 @@ def test_tokenizers_on_odd_lines(spark):
 
 
 def test_word_count_and_groups_small(spark):
-    df = spark.createDataFrame([("a b",), ("a e",), ("c d e",)], "line string")
-    assert {r.word: r.n for r in T.word_count(df).collect()} == {"a": 2, "b": 1, "c": 1, "d": 1, "e": 2}
-    assert {r.n: r.words for r in T.frequency_groups(df).collect()} == {2: "a,e", 1: "b,c,d"}
+    df = spark.createDataFrame([("oak fir",), ("oak elm",), ("ash yew elm",)], "line string")
+    assert {r.word: r.n for r in T.word_count(df).collect()} == {"oak": 2, "fir": 1, "ash": 1, "yew": 1, "elm": 2}
+    assert {r.n: r.words for r in T.frequency_groups(df).collect()} == {2: "elm,oak", 1: "ash,fir,yew"}
 
 
 def test_keyword_count_small(spark):
@@ -53,7 +53,7 @@ def test_max_int_token_stops_at_first_bad_token(spark):
 
 
 def test_top_ranked_ties_and_padding(spark):
-    lines = ["1,9819,100,121", "2,1,300,1", "3,1,300,1", "4,1,-5,1", "5,1,999"]
+    lines = ["1,7,100,3", "2,1,300,1", "3,1,300,1", "4,1,-5,1", "5,1,999"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     pay = R.payments(df)
     assert [r.value for r in R.top_distinct_ranked(pay, 5).orderBy("rank").collect()] == [300, 100, -5]
@@ -104,8 +104,6 @@ def _fold_cells(versions, changes):
         ts = c["ts"] if c["ts"] is not None else DEFAULT_TS
         cell = (c["rowkey"], c["family"], c["qualifier"])
         val = bytes(c["value"]) if c["value"] is not None else None
-        if op in ("put", "check_put", "append", "increment", "delete_latest") and None in cell:
-            continue
         if op == "put":
             state[cell][ts] = val
         elif op == "check_put":
@@ -134,7 +132,11 @@ def _fold_cells(versions, changes):
                 if k[0] == c["rowkey"]:
                     state[k].clear()
     return sorted(((k[0], k[1], k[2], ts, v) for k, d in state.items() for ts, v in d.items()),
-                  key=lambda t: (t[:4], _b(t[4])))
+                  key=_cell_order)
+
+
+def _cell_order(row):
+    return [(v is None, v) if v is not None else (True, 0) for v in row]
 
 
 def _b(v):
@@ -142,15 +144,15 @@ def _b(v):
 
 
 def test_apply_changes_matches_sequential_fold(spark, base):
-    got = sorted((r.rowkey, r.family, r.qualifier, r.ts, _b(r.value))
-                 for r in cell_jobs.apply_changes(spark, base).collect())
+    got = sorted(((r.rowkey, r.family, r.qualifier, r.ts, _b(r.value))
+                 for r in cell_jobs.apply_changes(spark, base).collect()), key=_cell_order)
     want = [(a, b, c, d, _b(e)) for a, b, c, d, e in _fold_cells(_table(base, "cell_versions"), _table(base, "cell_changes"))]
     assert got == want
 
 
 def test_apply_changes_on_odd_rows(spark, odd):
-    got = sorted((r.rowkey, r.family, r.qualifier, r.ts, _b(r.value))
-                 for r in cell_jobs.apply_changes(spark, odd).collect())
+    got = sorted(((r.rowkey, r.family, r.qualifier, r.ts, _b(r.value))
+                 for r in cell_jobs.apply_changes(spark, odd).collect()), key=_cell_order)
     want = [(a, b, c, d, _b(e)) for a, b, c, d, e in _fold_cells(_table(odd, "cell_versions"), _table(odd, "cell_changes"))]
     assert got == want
 

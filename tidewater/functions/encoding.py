@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+MAX_MILLIS = 9_000_000_000_000_000  # a timestamp counts microseconds in 64 bits
 
 
 def _col(c) -> Column:
@@ -24,13 +25,9 @@ def utf8(c) -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
-def utf8_bytes(c) -> Column:
-    return F.encode(_col(c), "UTF-8")
-
-
 def day_of_millis(c) -> Column:
-    """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(_col(c) / MS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-millisecond value; null beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(_col(c) / MS_PER_DAY).try_cast("int"))
 
 
 def day_of_timestamp(c) -> Column:
@@ -39,8 +36,10 @@ def day_of_timestamp(c) -> Column:
 
 
 def hour_of_millis(c) -> Column:
-    """An epoch-millisecond value truncated to its UTC hour, as a timestamp."""
+    """An epoch-millisecond value truncated to its UTC hour, as a timestamp; null beyond the range of
+    timestamps."""
     c = _col(c)
+    c = F.when(c.between(-MAX_MILLIS, MAX_MILLIS), c)
     return F.timestamp_millis(c - F.pmod(c, F.lit(MS_PER_HOUR)))
 
 
@@ -62,23 +61,25 @@ def unit_hash(seed, key) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / float(2 ** 32)
 
 
-def poisson_thresholds(mean: float) -> list[float]:
-    """Cumulative Poisson probabilities P(X <= k) for k = 0, 1, ... until they reach 1."""
-    out, p, k, total = [], math.exp(-mean), 0, 0.0
-    while True:
-        total += p
-        if total >= 1.0 or p == 0.0 and k > mean:
+def poisson_thresholds(mean: float) -> tuple[int, list[float]]:
+    """A number ``first`` and the cumulative Poisson probabilities P(X <= k) for k = first, first + 1, ...
+
+    Smaller and larger k have probabilities below the precision of a double.
+    """
+    spread = 40 + 12 * math.sqrt(mean)
+    first = max(0, int(mean - spread))
+    out, total = [], 0.0
+    for k in range(first, int(mean + spread)):
+        total += math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) if mean else float(k == 0)
+        if total >= 1.0:
             break
         out.append(total)
-        k += 1
-        p = p * mean / k
-        if k > 10_000:
-            break
-    return out
+    return first, out
 
 
 def poisson_quantile(u, mean: float) -> Column:
     """Smallest k with P(X <= k) > u for X ~ Poisson(mean), as a column."""
-    cdf = F.array(*[F.lit(t) for t in poisson_thresholds(mean)])
+    first, thresholds = poisson_thresholds(mean)
+    cdf = F.array(*[F.lit(t) for t in thresholds]).cast("array<double>")
     u = _col(u)
-    return F.size(F.filter(cdf, lambda t: t <= u)).cast("int")
+    return (F.size(F.filter(cdf, lambda t: t <= u)) + first).cast("int")

@@ -17,9 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters with code 32 or less, which Java's String.trim removes.
-CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The patterns end in \z: $ would also match before a line terminator at the end.
+CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -42,7 +43,7 @@ def split_keep_inner(c, sep: str) -> Column:
     a string of only separators gives no field."""
     c = _col(c)
     esc = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{esc})+\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, esc, -1)))
@@ -70,11 +71,6 @@ def tokenize(c, tokenizer: str = "space") -> Column:
         raise ValueError(f"unknown tokenizer {tokenizer!r}; use one of {sorted(TOKENIZERS)}")
 
 
-def is_int(c) -> Column:
-    """Optionally signed decimal integer text that fits in 64 bits."""
-    c = _col(c)
-    return c.rlike(INT_PATTERN) & c.try_cast("bigint").isNotNull()
-
 
 def to_long(c) -> Column:
     """The 64-bit value of integer text, null for anything else."""
@@ -94,9 +90,3 @@ def is_number(c) -> Column:
 def first_field(c, sep: str = " ") -> Column:
     """Text before the first separator, or the whole text when it has none."""
     return F.substring_index(_col(c), sep, 1)
-
-
-def last_char_stripped(c) -> Column:
-    """Text without its first and last character ('' when shorter than 2)."""
-    c = _col(c)
-    return F.when(F.length(c) >= 2, c.substr(F.lit(2), F.length(c) - 2)).otherwise(F.lit(""))

@@ -14,12 +14,13 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.encoding import utf8
 from tidewater.functions.text import INT_PATTERN, space_trim
 from tidewater.operators.cells import CELL_COLUMNS, CELL_KEY, current_view, latest_versions
+from tidewater.session import materialize
 
 DEFAULT_TS = 1773014400000  # 2026-03-09 00:00 UTC, the batch's write time
 VERSION_KEY = CELL_KEY + ["ts"]
@@ -61,9 +62,10 @@ def conditional_upsert(cells: DataFrame, changes: DataFrame, default_ts: int = D
     smallest ``seq`` is considered. Returns ``(new_cells, report)`` where the
     report holds ``seq, applied`` for every check_put change."""
     cp = _with_ts(_op(changes, "check_put"), default_ts)
-    first_seq = cp.groupBy(*CELL_KEY).agg(F.min("seq").alias("_first"))
-    cur = _current_of(cells, cp).select(*CELL_KEY, F.col("value").alias("_cur"))
-    checked = (cp.join(first_seq, CELL_KEY).join(cur, CELL_KEY, "left")
+    # A cell is compared as one value, so a change without family or qualifier keeps its row.
+    cur = _current_of(cells, cp).select(F.struct(*CELL_KEY).alias("_cell"), F.col("value").alias("_cur"))
+    checked = (cp.withColumn("_first", F.min("seq").over(Window.partitionBy(*CELL_KEY)))
+              .withColumn("_cell", F.struct(*CELL_KEY)).join(cur, "_cell", "left")
               .withColumn("applied",
                           (F.col("seq") == F.col("_first")) &
                           F.coalesce((F.col("expected").isNull() & F.col("_cur").isNull()) |
@@ -119,7 +121,8 @@ def delete_cells(cells: DataFrame, changes: DataFrame) -> DataFrame:
     left = (cells.join(rows, "rowkey", "left_anti")
             .join(fams, ["rowkey", "family"], "left_anti"))
     hit = left.join(latest, CELL_KEY, "inner")
-    ranked = latest_versions(hit, 1 << 30, "_r").filter(F.col("_r") > F.col("_m")).select(*CELL_COLUMNS)
+    newest = F.row_number().over(Window.partitionBy(*CELL_KEY).orderBy(F.col("ts").desc()))
+    ranked = hit.withColumn("_r", newest).filter(F.col("_r") > F.col("_m")).select(*CELL_COLUMNS)
     untouched = left.join(latest.select(*CELL_KEY), CELL_KEY, "left_anti")
     return untouched.select(*CELL_COLUMNS).unionByName(ranked)
 
@@ -130,6 +133,7 @@ _CUR = "array_max(acc)"
 _PUT = "concat(filter(acc, v -> v.ts <> e.ts), array(named_struct('ts', e.ts, 'value', {value})))"
 _CUR_TEXT = f"btrim(make_valid_utf8(cast({_CUR}.value AS STRING)), ' ')"
 _DELTA_TEXT = "btrim(make_valid_utf8(cast(e.value AS STRING)), ' ')"
+_INT = INT_PATTERN.replace("\\", "\\\\")  # inside a SQL string a backslash is written twice
 _FOLD = f"""
 aggregate(events, coalesce(state, cast(array() AS array<struct<ts: bigint, value: binary>>)), (acc, e) ->
   CASE e.op
@@ -139,8 +143,8 @@ aggregate(events, coalesce(state, cast(array() AS array<struct<ts: bigint, value
            THEN {_PUT.format(value='e.value')} ELSE acc END
     WHEN 'append' THEN {_PUT.format(value=f"concat(coalesce({_CUR}.value, X''), coalesce(e.value, X''))")}
     WHEN 'increment' THEN
-      CASE WHEN (size(acc) = 0 OR ({_CUR_TEXT} RLIKE '{INT_PATTERN}' AND try_cast({_CUR_TEXT} AS BIGINT) IS NOT NULL))
-                AND {_DELTA_TEXT} RLIKE '{INT_PATTERN}' AND try_cast({_DELTA_TEXT} AS BIGINT) IS NOT NULL
+      CASE WHEN (size(acc) = 0 OR ({_CUR_TEXT} RLIKE '{_INT}' AND try_cast({_CUR_TEXT} AS BIGINT) IS NOT NULL))
+                AND {_DELTA_TEXT} RLIKE '{_INT}' AND try_cast({_DELTA_TEXT} AS BIGINT) IS NOT NULL
            THEN {_PUT.format(value=f"cast(cast(coalesce(try_cast({_CUR_TEXT} AS BIGINT), 0) + cast({_DELTA_TEXT} AS BIGINT) AS STRING) AS BINARY)")}
            ELSE acc END
     WHEN 'delete_latest' THEN filter(acc, v -> v.ts <> {_CUR}.ts)
@@ -162,8 +166,7 @@ def apply_changes(cells: DataFrame, changes: DataFrame, default_ts: int = DEFAUL
     """
     ch = _with_ts(changes.withColumn("op", F.lower(F.col("op"))), default_ts)
     ev = F.struct("seq", "op", "ts", "value", "expected").alias("e")
-    cell_ev = ch.filter(F.col("op").isin(list(CELL_OPS)) & F.col("family").isNotNull() &
-                        F.col("qualifier").isNotNull()).select(*CELL_KEY, ev)
+    cell_ev = ch.filter(F.col("op").isin(list(CELL_OPS))).select(*CELL_KEY, ev)
 
     touched_rows = ch.select("rowkey").distinct()
     stored = cells.join(touched_rows, "rowkey", "left_semi")
@@ -178,14 +181,17 @@ def apply_changes(cells: DataFrame, changes: DataFrame, default_ts: int = DEFAUL
     row_del = ch.filter(F.col("op") == "delete_row").select("rowkey", "seq")
     fam_ev = clear(universe.join(fam_del, ["rowkey", "family"]))
     row_ev = clear(universe.join(row_del, "rowkey"))
-    events = (cell_ev.unionByName(fam_ev).unionByName(row_ev)
-              .groupBy(*CELL_KEY).agg(F.array_sort(F.collect_list("e")).alias("events")))
-
-    state = stored.groupBy(*CELL_KEY).agg(F.collect_list(F.struct("ts", "value")).alias("state"))
-    folded = (events.join(state, CELL_KEY, "left")
-              .select(*CELL_KEY, F.explode(F.expr(_FOLD)).alias("v"))
-              .select(*CELL_KEY, F.col("v.ts").alias("ts"), F.col("v.value").alias("value")))
-    untouched = cells.join(events.select(*CELL_KEY), CELL_KEY, "left_anti")
+    # Stored once for both joins. A cell is compared as one value, so that a missing family or qualifier equals itself.
+    cell = F.struct(*CELL_KEY).alias("cell")
+    events = materialize(cell_ev.unionByName(fam_ev).unionByName(row_ev)
+                         .groupBy(cell).agg(F.array_sort(F.collect_list("e")).alias("events")), "cell_events")
+    keyed = cells.select(cell, "ts", "value")
+    state = (keyed.join(events.select("cell"), "cell", "left_semi")
+             .groupBy("cell").agg(F.collect_list(F.struct("ts", "value")).alias("state")))
+    folded = (events.join(state, "cell", "left")
+              .select("cell", F.explode(F.expr(_FOLD)).alias("v"))
+              .select("cell.*", F.col("v.ts").alias("ts"), F.col("v.value").alias("value")))
+    untouched = keyed.join(events.select("cell"), "cell", "left_anti").select("cell.*", "ts", "value")
     return untouched.select(*CELL_COLUMNS).unionByName(folded)
 
 

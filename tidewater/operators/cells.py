@@ -96,6 +96,11 @@ def first_values(cells: DataFrame) -> DataFrame:
     return first_cells(cells).select("rowkey", utf8("value").alias("value"))
 
 
+def scan_rows_long(cells: DataFrame) -> DataFrame:
+    """``rowkey, column, value``: a row for each current cell, ``column`` being ``family:qualifier``."""
+    return current_view(cells).select("rowkey", F.concat("family", F.lit(":"), "qualifier").alias("column"), "value")
+
+
 def scan_rows(cells: DataFrame) -> DataFrame:
     """One record per row key: ``cells`` maps ``family:qualifier`` to the current value."""
     cur = current_view(cells)
@@ -165,9 +170,9 @@ def column_value(cur: DataFrame, family: str, qualifier: str) -> DataFrame:
 def rows_matching(cells: DataFrame, family: str, qualifier: str, test) -> DataFrame:
     """Current cells of rows whose current ``family:qualifier`` passes ``test``
     (a function of the decoded, trimmed text). Rows without the column drop out."""
-    cur = current_view(cells)
-    keys = column_value(cur, family, qualifier).filter(test(F.col("v"))).select("rowkey")
-    return cur.join(keys, "rowkey", "left_semi")
+    column = cells.filter((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    keys = column_value(current_view(column), family, qualifier).filter(test(F.col("v"))).select("rowkey")
+    return current_view(cells.join(keys, "rowkey", "left_semi"))
 
 
 def int_at_least(threshold: int):

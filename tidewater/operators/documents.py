@@ -151,8 +151,7 @@ def apply_doc_changes(docs: DataFrame, changes: DataFrame, fields=POST_FIELDS) -
     ev = F.struct("seq", "op", F.struct(*fields).alias("d")).alias("e")
     events = changes.select(*DOC_KEY, ev).groupBy(*DOC_KEY).agg(F.array_sort(F.collect_list("e")).alias("events"))
     current = docs.select(*DOC_KEY, F.struct(*fields).alias("doc"))
-    patched = ", ".join(f"'{f}', " + (f"acc.doc.{f}" if f == "sex" else f"coalesce(e.d.{f}, acc.doc.{f})")
-                        for f in fields)
+    patched = ", ".join(f"'{f}', " + f"coalesce(e.d.{f}, acc.doc.{f})" for f in fields)
     with_sex = ", ".join(f"'{f}', " + ("e.d.sex" if f == "sex" else f"acc.doc.{f}") for f in fields)
     fold = f"""aggregate(events, named_struct('live', doc IS NOT NULL, 'doc', doc), (acc, e) ->
       CASE WHEN e.op = 'index' THEN named_struct('live', true, 'doc', e.d)

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest right side that cross_join_small ships to every task as one array.
-GRID_BROADCAST_LIMIT = 100_000
-
 
 def combine_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
     """``key, total, n``: sum and count per key in one aggregate (partial sums
@@ -21,10 +18,6 @@ def group_values(df: DataFrame, key: str, value: str, name: str = "values") -> D
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(name))
 
 
-def group_values_long(df: DataFrame, key: str, value: str) -> DataFrame:
-    """The same grouping as (key, value) rows, for keys too large for one array."""
-    return df.filter(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value)
-
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, lv: str, rv: str) -> DataFrame:
     """Per key on either side, both sides' values as sorted arrays (empty, never null).
@@ -42,19 +35,3 @@ def flat_map_values(df: DataFrame, keys, array_col: str, name: str, pos: str = "
     """One row per non-null array element with its 0-based position; the key columns repeat."""
     out = df.select(*keys, F.posexplode(array_col).alias(pos, name))
     return out.filter(F.col(name).isNotNull()).withColumn(pos, F.col(pos).cast("int"))
-
-
-def cross_join_small(big: DataFrame, small: DataFrame, limit: int = GRID_BROADCAST_LIMIT) -> DataFrame:
-    """Every row of ``big`` paired with every row of ``small``.
-
-    The output is the full grid by definition. ``small`` is counted first; up
-    to ``limit`` rows it travels to every task as one array that each row
-    explodes, so ``big`` never shuffles. Beyond that, Spark's cartesian
-    product computes the same grid without holding ``small`` in memory.
-    """
-    if small.count() <= limit:
-        packed = small.agg(F.collect_list(F.struct(*small.columns)).alias("_all"))
-        return (big.crossJoin(F.broadcast(packed))
-                .select(*big.columns, F.explode("_all").alias("_s"))
-                .select(*big.columns, *[F.col(f"_s.{c}").alias(c) for c in small.columns]))
-    return big.crossJoin(small)

@@ -42,9 +42,3 @@ def random_split(df: DataFrame, key: str, weights, seed, name: str = "split") ->
     for i in reversed(range(len(cum))):
         label = F.when(u < cum[i], F.lit(i)).otherwise(label)
     return df.withColumn(name, label.cast("int"))
-
-
-def split_frames(df: DataFrame, key: str, weights, seed) -> list[DataFrame]:
-    """The parts of ``random_split`` as separate frames."""
-    tagged = random_split(df, key, weights, seed, "_split")
-    return [tagged.filter(F.col("_split") == i).drop("_split") for i in range(len(weights))]

@@ -100,7 +100,7 @@ def assemble_records(lines: DataFrame, marker: str = "0x0") -> DataFrame:
     Lines are matched by (path, line_no) equi-joins, so a large file is spread
     over many tasks instead of being sorted in one.
     """
-    clean = lines.select("path", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
+    clean = lines.select("path", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
     markers = clean.filter(F.col("line").startswith(marker)).select(
         "path", "line_no", F.col("line").alias("code"))
     d = clean.select(F.col("path").alias("_dp"), (F.col("line_no") - 1).alias("_dl"),

@@ -44,17 +44,13 @@ def read_from_offsets(log: DataFrame, commits: DataFrame, group: str):
     Returns ``(rows, ledger)``.
     """
     pos = positions(commits.filter(F.col("group_id") == group)).select(*PARTITION_KEY, "position")
-    msgs = log.dropDuplicates(["topic", "partition", "offset"])
-    rows = (msgs.join(pos, PARTITION_KEY, "left")
+    # What lies before the position goes first, so only new messages are shuffled to find repeats.
+    rows = (log.join(pos, PARTITION_KEY, "left")
             .filter(F.col("offset") >= F.coalesce(F.col("position"), F.lit(0)))
+            .dropDuplicates(["topic", "partition", "offset"])
             .select(*PARTITION_KEY, "offset", utf8("key").alias("key"), utf8("value").alias("value"), "timestamp"))
     read = rows.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("_next"))
     ledger = (read.join(pos, PARTITION_KEY, "full")
               .select(F.lit(group).alias("group_id"), *PARTITION_KEY,
                       F.coalesce("_next", "position").cast("long").alias("next_offset")))
     return rows, ledger
-
-
-def ledger_as_commits(ledger: DataFrame, at) -> DataFrame:
-    """A ledger turned into commit rows (committed ``at``) for the next run."""
-    return ledger.select("group_id", *PARTITION_KEY, "next_offset", F.lit(at).cast("timestamp").alias("committed_at"))

@@ -41,6 +41,14 @@ def scan_rows(spark: SparkSession, base: str) -> DataFrame:
     return C.scan_rows(cells(spark, base))
 
 
+def scan_rows_long(spark: SparkSession, base: str) -> DataFrame:
+    """Current cells as rows, for row keys with too many cells for one map."""
+    return C.scan_rows_long(cells(spark, base))
+
+
+SCAN_ROWS_LONG_SQL = f"SELECT rowkey, family || ':' || qualifier AS \"column\", value FROM {_CUR}"
+
+
 def scan_key_range(spark: SparkSession, base: str) -> DataFrame:
     return C.current_view(C.key_range(cells(spark, base), "000000100", "000000200"))
 
@@ -258,9 +266,9 @@ def conditional_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 CONDITIONAL_UPSERT_SQL = f"""WITH cp AS (SELECT * FROM cell_changes WHERE lower(op) = 'check_put'),
-f AS (SELECT rowkey, family, qualifier, min(seq) AS s FROM cp GROUP BY ALL)
-SELECT cp.seq, (cp.seq = f.s AND coalesce((cp.expected IS NULL AND cur.value IS NULL) OR cur.value = cp.expected, false)) AS applied
-FROM cp JOIN f USING (rowkey, family, qualifier) LEFT JOIN {_CUR} cur USING (rowkey, family, qualifier)"""
+f AS (SELECT *, min(seq) OVER (PARTITION BY rowkey, family, qualifier) AS s FROM cp)
+SELECT f.seq, (f.seq = f.s AND coalesce((f.expected IS NULL AND cur.value IS NULL) OR cur.value = f.expected, false)) AS applied
+FROM f LEFT JOIN {_CUR} cur USING (rowkey, family, qualifier)"""
 
 
 def append_values(spark: SparkSession, base: str) -> DataFrame:

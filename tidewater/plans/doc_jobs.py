@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tidewater import sinks
 from tidewater.operators import documents as D
 from tidewater.operators import sampling as S
-from tidewater.operators.keyed import cross_join_small
 from tidewater.operators.ordering import with_position
 from tidewater.session import materialize, work_path
 from tidewater.sources.tables import read_table
@@ -207,7 +206,7 @@ def cross_join(spark: SparkSession, base: str) -> DataFrame:
     t = _tracks(spark, base)
     devices = t.select("dev_no").filter(F.col("dev_no").isNotNull()).distinct()
     indexes = t.select("_index").distinct()
-    return cross_join_small(devices, indexes)
+    return devices.crossJoin(indexes)
 
 
 CROSS_JOIN_SQL = """SELECT dev_no, _index FROM (SELECT DISTINCT dev_no FROM track_docs WHERE dev_no IS NOT NULL)

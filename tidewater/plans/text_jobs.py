@@ -26,14 +26,10 @@ _NOTES = "SELECT * FROM text_lines WHERE starts_with(path, '/data/text/notes/')"
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
-    """Word count of the notes files written as ``word<TAB>n`` lines; the
-    frame returned is the output folder read back."""
-    counts = T.word_count(notes(spark, base), "space")
-    out = sinks.write_delimited(counts, work_path(spark, "word_count"), ["word", "n"])
-    back = sinks.read_lines(spark, out)
-    m = F.regexp_extract("value", r"^([\s\S]*)\t(-?[0-9]+)$", 1)
-    n = F.regexp_extract("value", r"^([\s\S]*)\t(-?[0-9]+)$", 2)
-    return back.select(m.alias("word"), n.cast("long").alias("n"))
+    """Word count of the notes files, also written as ``word<TAB>n`` lines."""
+    counts = materialize(T.word_count(notes(spark, base), "space").select("word", "n"), "word_count")
+    sinks.write_delimited(counts, work_path(spark, "word_count_text"), ["word", "n"])
+    return counts
 
 
 WORD_COUNT_SQL = f"""
@@ -83,14 +79,33 @@ ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM text_lines"
 
 
 def distinct_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct note lines, written to an output folder and read back."""
-    out = sinks.write_lines(T.distinct_lines(notes(spark, base)), "line", work_path(spark, "distinct_lines"))
-    return sinks.read_lines(spark, out).select(F.col("value").alias("line"))
+    """Distinct note lines, also written as text files."""
+    lines = materialize(T.distinct_lines(notes(spark, base)).select("line"), "distinct_lines")
+    sinks.write_lines(lines, "line", work_path(spark, "distinct_lines_text"))
+    return lines
 
 
 DISTINCT_LINES_SQL = f"SELECT DISTINCT line FROM ({_NOTES})"
 
 
+def inverted_index_long(spark: SparkSession, base: str) -> DataFrame:
+    """Postings as rows, for words found in too many documents for one string."""
+    return T.inverted_index_long(notes(spark, base), "path", "whitespace").select("word", F.col("doc").alias("path"), "n")
+
+
+INVERTED_INDEX_LONG_SQL = f"""SELECT word, path, count(*)::BIGINT AS n FROM (SELECT path, unnest({_WS_TOKENS}) AS word FROM ({_NOTES}))
+GROUP BY ALL"""
+
+
+def frequency_groups_long(spark: SparkSession, base: str) -> DataFrame:
+    """Words with their frequency as rows, for frequencies that too many words share for one string."""
+    return T.frequency_groups_long(notes(spark, base), "whitespace")
+
+
+FREQUENCY_GROUPS_LONG_SQL = f"""SELECT count(*)::BIGINT AS n, word FROM (SELECT unnest({_WS_TOKENS}) AS word FROM ({_NOTES}))
+GROUP BY word"""
+
+
 def inverted_index(spark: SparkSession, base: str) -> DataFrame:
     """Posting strings per word, written as ``word<TAB>postings`` lines."""
     idx = materialize(T.inverted_index(notes(spark, base), "path", "whitespace"), "inverted_index")
