@@ -31,10 +31,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
 
     ``edges`` has columns ``a, b`` (undirected); ``nodes`` (column ``node``) may add isolated nodes.
     """
+    edges = cut_lineage(edges.select("a", "b").distinct())  # read twice below, and often costly to find
     members = edges.select(F.explode(F.array("a", "b")).alias("node"))
     if nodes is not None:
         members = members.unionByName(nodes.select("node"))
-    now = cut_lineage(edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    now = edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     before = None
     while True:
         state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.bit_xor(F.xxhash64("low", "high"))).first()
