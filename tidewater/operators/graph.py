@@ -2,7 +2,8 @@
 
 A large-star step links every larger neighbour of a node to the smallest node it knows; a small-star step does the same
 with the smaller neighbours. Both keep the components and flatten them, so long chains take a number of rounds that grows
-with the logarithm of their length. Each round is checkpointed, and the rounds end when the edges no longer change.
+with the logarithm of their length. Each round is checkpointed, and the rounds end when only stars around the smallest
+nodes are left; edges that come as such stars need none.
 """
 
 from __future__ import annotations
@@ -26,22 +27,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionAll(least.toDF("high", "low")).distinct()
 
 
+def _is_unfinished(edges: DataFrame) -> bool:
+    """Whether a node with a smaller neighbour has any other neighbour, so that the edges are no stars yet."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("low").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    degrees = ends.groupBy("end.node").agg(F.sum("end.up").alias("smaller"), F.count(F.lit(1)).alias("all"))
+    return bool(degrees.agg(F.max(F.expr("smaller > 0 and all > 1"))).first()[0])
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node, group_id``: group_id is the smallest node of the node's component.
 
-    ``edges`` has columns ``a, b`` (undirected); ``nodes`` (column ``node``) may add isolated nodes.
+    ``edges`` has columns ``a, b`` (undirected; an edge with one end only names a node); ``nodes`` (column ``node``) may
+    add isolated nodes.
     """
-    edges = cut_lineage(edges.select("a", "b").distinct())  # read twice below, and often costly to find
-    members = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    ends = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = cut_lineage(ends.filter("high is not null").distinct())  # read several times below, and often costly to find
+    members = edges.select(F.explode(F.array("high", "low")).alias("node"))
     if nodes is not None:
         members = members.unionByName(nodes.select("node"))
-    now = edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    before = None
-    while True:
-        state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.bit_xor(F.xxhash64("low", "high"))).first()
-        if state == before:
-            break
-        before = state
+    now = edges.filter("high != low")
+    while _is_unfinished(now):
         now = cut_lineage(_small_star(_large_star(now)))
     labels = now.select(F.col("high").alias("node"), F.col("low").alias("group_id"))
     return members.distinct().join(labels, "node", "left").select("node", F.coalesce("group_id", "node").alias("group_id"))
