@@ -7,7 +7,7 @@ difference. A pair must share the smaller of its two numbers.
 
 Candidates are then compared in full. Equal sets count as one from the start. A shingle that many beginnings share links
 them in a chain instead of pairing them all, which puts them into one family; each family's sets are counted against each
-other in place, and only the links that join two groups leave the task. So no list of all pairs is ever made, and no link
+other in place, and only one link for each set leaves the task. So no list of all pairs is ever made, and no link
 is missed.
 """
 
@@ -118,11 +118,23 @@ def prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int, buck
     return docs.mapInArrow(run, "bucket long, shingles binary, places binary, sets binary")
 
 
+def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of the numbers below ``n``, the smallest one reachable by the links ``a`` - ``b``."""
+    group = np.arange(n)
+    while len(a):
+        a, b = group[a], group[b]
+        a, b = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
+        np.minimum.at(group, a, b)
+        while (group[group] != group).any():
+            group = group[group]
+    return group
+
+
 def relatives(messages: pa.Table, percent: int) -> pa.Table:
     """Pairs of sets (a, b) with the number of shingles they share in a bucket and the number they need.
 
-    Lists of more than PAIRED sets give a chain in order of size instead, broken where sizes are too far apart; its links
-    need nothing more.
+    Lists of more than PAIRED sets are chained in order of size instead, broken where sizes are too far apart. What hangs
+    together by such chains is returned as links to its smallest member, which need nothing more.
     """
     tables = [np.frombuffer(t, "<i8").reshape(-1, 3) for t in messages.column("sets").to_pylist()]
     offsets = np.cumsum([0, *map(len, tables)])
@@ -139,35 +151,36 @@ def relatives(messages: pa.Table, percent: int) -> pa.Table:
     token, node = entries >> np.uint64(32), by_size[(entries & np.uint64(0xFFFFFFFF)).astype(np.int64)]
     starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
     length = np.repeat(np.diff(np.r_[starts, len(token)]), np.diff(np.r_[starts, len(token)]))
+    # Long lists: every set is linked to the smallest one that it can be reached from.
+    chain = (token[:-1] == token[1:]) & (length[1:] > PAIRED) & (size[node[:-1]] >= least_share(size[node[1:]], percent))
+    group = smallest_linked(node[:-1][chain], node[1:][chain], len(nodes))
+    chained = np.flatnonzero(group != np.arange(len(nodes)))
     found = []
     for step in range(1, PAIRED):
-        a, b = np.arange(len(token) - step), np.arange(step, len(token))
-        ok = (token[a] == token[b]) & (size[node[a]] >= least_share(size[node[b]], percent))
-        ok &= (length[a] <= PAIRED) | (step == 1)
-        a, b = a[ok], b[ok]
-        if len(a):
-            found.append(np.stack([node[a], node[b], length[a] > PAIRED], axis=1))
-    if not found:
-        return pa.table({k: pa.array([], pa.int64()) for k in ("a", "b", "shared", "needed")})
-    found = np.concatenate(found)
-    keys, first, shared = np.unique(found[:, 0] * len(nodes) + found[:, 1], return_index=True, return_counts=True)
-    chained = np.bincount(np.searchsorted(keys, found[:, 0] * len(nodes) + found[:, 1]), found[:, 2]) > 0
+        a, b = node[:-step], node[step:]
+        ok = (token[:-step] == token[step:]) & (length[step:] <= PAIRED) & (group[a] != group[b])
+        ok &= size[a] >= least_share(size[b], percent)
+        found.append(a[ok] * len(nodes) + b[ok])
+    keys, shared = np.unique(np.concatenate(found), return_counts=True)
     a, b = keys // len(nodes), keys % len(nodes)
-    needed = np.where(chained, 0, np.minimum(matches[a], matches[b]))
-    return pa.table({"a": nodes[a], "b": nodes[b], "shared": shared, "needed": needed})
+    return pa.table({"a": nodes[np.r_[a, chained]], "b": nodes[np.r_[b, group[chained]]],
+                     "shared": np.r_[shared, np.ones_like(chained)],
+                     "needed": np.r_[np.minimum(matches[a], matches[b]), np.zeros_like(chained)]})
 
 
 def compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Compare all sets of a family, or of two parts of a large one.
 
-    Returns rows (a, b) for links that join two groups of sets, and rows (a, links) with the number of documents that a
-    set's documents are linked to, equal sets aside. Pairs inside one part count only where that part is alone.
+    Returns rows (a, b) that link each set to the smallest one of its group, and rows (a, links) with the number of
+    documents that a set's documents are linked to, equal sets aside. Pairs inside one part count only where that part is
+    alone.
     """
     rows = {}
     texts = table.column("text").to_pylist()
     for s, part, copies in zip(shingle_sets([t or "" for t in texts], width), table.column("part").to_pylist(), table.column("copies").to_pylist()):
         if len(s):
             rows.setdefault(set_number(s), (s, part, copies))
+    rows = dict(sorted(rows.items()))
     nodes = np.array(list(rows), dtype=np.int64)
     sets = [r[0] for r in rows.values()]
     part, copies = np.array([r[1] for r in rows.values()], dtype=np.int64), np.array([r[2] for r in rows.values()], dtype=np.int64)
@@ -178,7 +191,7 @@ def compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     spread = np.bincount(token)
     start = np.cumsum(spread) - spread
     ends = np.cumsum(size)
-    group, links, joined = np.arange(len(sets)), np.zeros(len(sets), np.int64), []
+    group, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     alone = len(np.unique(part)) < 2
     for i in range(len(sets)):
         own = token[ends[i] - size[i]:ends[i]]
@@ -194,12 +207,12 @@ def compare(table: pa.Table, width: int, percent: int) -> pa.Table:
         _, one = np.unique(group[near], return_index=True)
         for j in near[one]:
             if group[j] != group[i]:
-                joined.append((i, j))
-                group[group == group[j]] = group[i]
-    a, b = np.array(joined, dtype=np.int64).reshape(-1, 2).T
+                low, high = sorted((group[i], group[j]))
+                group[group == high] = low
+    joined = np.flatnonzero(group != np.arange(len(sets)))
     linked = np.flatnonzero(links)
-    return pa.table({"a": np.concatenate([nodes[a], nodes[linked]]), "b": pa.concat_arrays([pa.array(nodes[b]), pa.nulls(len(linked), pa.int64())]),
-                     "links": np.concatenate([np.zeros(len(a), np.int64), links[linked]])})
+    return pa.table({"a": nodes[np.r_[joined, linked]], "b": pa.concat_arrays([pa.array(nodes[group[joined]]), pa.nulls(len(linked), pa.int64())]),
+                     "links": np.r_[np.zeros_like(joined), links[linked]]})
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
