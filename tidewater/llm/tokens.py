@@ -1,7 +1,7 @@
 """Token ids of texts by a byte-level BPE vocabulary file of the ``tokenizers`` library.
 
 The vocabulary's split pattern starts a new token at a single space or line end between two non-blank characters, so a
-text can be cut there, and each different piece needs to be encoded only once per task.
+text can be cut there, and each different piece needs to be encoded only once per Python worker.
 """
 
 from __future__ import annotations
@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 0  # closes each document
 VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED = 1_000_000  # pieces a task keeps
+REMEMBERED = 1_000_000  # pieces a worker keeps
 # Blanks next to each other, or of another kind than a space or a line end between two words.
 UNEVEN = re.compile(r"\s\s|\x00|[^\S \n]|^\s|\s\Z|<\|")
 WORD_AND_MARK = re.compile(r"( ?[^\W\d_]+)([.,!?;:%#*&$|]+)")
@@ -57,27 +58,27 @@ def encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=1)
+def known_pieces(path: str) -> Pieces:
+    """The pieces of a vocabulary file, kept by a Python worker from one task to the next."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Pieces(Tokenizer.from_file(path))
+
+
 class Encoder:
-    """Turns texts into ids; the vocabulary is read in the task that needs it."""
+    """Turns texts into ids; the vocabulary is read where it is first needed."""
 
     def __init__(self, path: str):
         self.path = path
-        self.pieces: Pieces | None = None
-
-    def __reduce__(self):
-        return Encoder, (self.path,)
 
     @property
     def tokenizer(self) -> Tokenizer:
-        if self.pieces is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self.pieces = Pieces(Tokenizer.from_file(self.path))
-        return self.pieces.tokenizer
+        return known_pieces(self.path).tokenizer
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, END_ID last."""
         end = array("I", [END_ID]).tobytes()
         alone = iter(encode_whole(self.tokenizer, [t for t in texts if UNEVEN.search(t)]))
-        known = self.pieces.__getitem__
+        known = known_pieces(self.path).__getitem__
         return [np.frombuffer((next(alone) if UNEVEN.search(t) else b"".join(
             map(known, t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))) + end, dtype="<u4") for t in texts]
