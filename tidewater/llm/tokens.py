@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from array import array
 from functools import lru_cache
 
@@ -59,8 +60,8 @@ def encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
 
 
 @lru_cache(maxsize=1)
-def known_pieces(path: str) -> Pieces:
-    """The pieces of a vocabulary file, kept by a Python worker from one task to the next."""
+def known_pieces(path: str, run: str) -> Pieces:
+    """The pieces of a vocabulary file, kept by a Python worker between the tasks of one run, never for the next run."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Pieces(Tokenizer.from_file(path))
 
@@ -70,15 +71,16 @@ class Encoder:
 
     def __init__(self, path: str):
         self.path = path
+        self.run = uuid.uuid4().hex
 
     @property
     def tokenizer(self) -> Tokenizer:
-        return known_pieces(self.path).tokenizer
+        return known_pieces(self.path, self.run).tokenizer
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, END_ID last."""
         end = array("I", [END_ID]).tobytes()
         alone = iter(encode_whole(self.tokenizer, [t for t in texts if UNEVEN.search(t)]))
-        known = known_pieces(self.path).__getitem__
+        known = known_pieces(self.path, self.run).__getitem__
         return [np.frombuffer((next(alone) if UNEVEN.search(t) else b"".join(
             map(known, t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))) + end, dtype="<u4") for t in texts]
