@@ -103,6 +103,13 @@ def test_fingerprints_add_up(spark):
     assert all(row)
 
 
+def test_fingerprints_share_sentences_of_edited_lines(spark):
+    text = " ".join(f"Sentence number {i} stands here." for i in range(20))
+    df = spark.createDataFrame([(2, text), (1, text.replace("number", "of another kind"))], "doc_id long, text string")
+    row = fingerprints.compare_edited(df).filter("doc_id = 2").first()
+    assert row.near_edited > 0.3 > row.near_next
+
+
 def test_credentials_are_found_in_place(spark):
     # Invented credentials.
     text = "é password: abcdefghijkl, token=short AKIA" + "Z" * 14 + " " + "0a" * 8

@@ -1,9 +1,10 @@
-"""Fingerprints of texts that can be added up: a multiset hash of paragraphs.
+"""Fingerprints of texts that can be added up: a multiset hash of paragraphs and their sentences.
 
-Each paragraph stands for a wide vector of small numbers drawn from its hash. A fingerprint is the sum of the vectors of
-all paragraphs, each number modulo a power of two. The order of paragraphs does not matter, and a paragraph can be added
-or taken away without the rest of the text. The vectors of different paragraphs are nearly at right angles, so the cosine
-of two fingerprints tells how much of their paragraphs two texts share.
+Each paragraph stands for a wide vector of small numbers drawn from its hash, and so does each sentence of a paragraph that
+has several. A fingerprint is the sum of all these vectors, each number modulo a power of two. The order of paragraphs does
+not matter, and a paragraph can be added or taken away without the rest of the text. The vectors of different pieces are
+nearly at right angles, so the cosine of two fingerprints tells how much two texts share, also when an edit leaves no
+paragraph whole. An edit that leaves no sentence whole either leaves nothing to share.
 """
 
 from __future__ import annotations
@@ -17,11 +18,19 @@ from tidewater.sources.tables import read_table
 LANES = 128
 MODULUS = 1 << 24  # of each number
 BLOCKS = 2000  # ranges of ids in which neighbours are looked up
+SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])"
 
 
 def text_lanes(text: Column) -> Column:
     """The fingerprint of a text as an array of numbers; its lines are its paragraphs, null counts as empty."""
-    digests = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.sha2(p, 256))
+    def pieces(paragraph: Column) -> Column:
+        sentences = F.filter(F.split(paragraph, SENTENCE_END, -1), lambda s: s != "")
+        # One pass of transform binds the sentences, so they are split once.
+        inner = F.transform(F.array(sentences), lambda s: F.when(F.size(s) > 1, s).otherwise(F.array().cast("array<string>")))
+        return F.concat(F.array(paragraph), F.element_at(inner, 1))
+
+    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    digests = F.transform(F.flatten(F.transform(paragraphs, pieces)), lambda p: F.sha2(p, 256))
 
     def lane(digests: Column) -> Column:
         def total(i: Column) -> Column:
