@@ -133,6 +133,17 @@ def test_main_text_leaves_out_the_rest():
     assert main_text.main_text("") == ""
 
 
+def test_names_around_an_article_do_not_hide_it():
+    text = "The cat is on the mat, and it is one of the cats that we know by name."
+    remark = "<div id=comments><article class=comment><p>This is the best of all the posts that I have seen.</article></div>"
+    for page in (f'<article class="post category-social"><p>{text}</article>{remark}',
+                 f'<div class="no-sidebar"><article><p>{text}</p>{remark}</article></div>',
+                 f'<div class="no-sidebar"><main><p>{text}</p>{remark}</main></div>',
+                 f'<main><h1>Cats</h1><div class="widget"><article><p>{text}</article></div></main>',
+                 f'<div class="sidebar"><article><p>{text[::-1]} It is on the mat.</article></div><article><p>{text}</article>'):
+        assert main_text.main_text(page).replace("Cats\n", "") == text, page
+
+
 def test_classifiers_learn_from_labels(docs):
     clean = [t for t in texts(150) if t and len(t) > 60]
     # "grumbold" stands for an insult.

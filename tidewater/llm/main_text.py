@@ -52,21 +52,24 @@ class Block(NamedTuple):
     part: int  # the article, or whatever else the block stands in
     beside: bool
     story: bool
+    marks: int  # elements around it whose names mark them as beside the text
+    outer: int  # those of them around the whole article
 
 
 def split_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, with character references decoded and blanks made single."""
     blocks: list[Block] = []
-    held: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # element, beside the text, in an article, part
+    # Element, beside the text, in an article, part, marks, marks around the article.
+    held: list[tuple[str, bool, bool, int, int, int]] = [("", False, False, 0, 0, 0)]
     words: list[tuple[str, bool]] = []
-    own_beside, link, parts, at = False, 0, 0, 0
+    own_beside, own_mark, link, parts, at = False, False, 0, 0, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(w for w, _ in words)).split())
         if text:
             linked = " ".join(html.unescape("".join(w for w, in_link in words if in_link)).split())
-            _, beside, story, part = held[-1]
-            blocks.append(Block(text, len(linked), part, beside or own_beside, story))
+            _, beside, story, part, marks, outer = held[-1]
+            blocks.append(Block(text, len(linked), part, beside or own_beside, story, marks + own_mark, outer))
         words.clear()
 
     for m in MARKUP.finditer(page):
@@ -80,25 +83,42 @@ def split_blocks(page: str) -> list[Block]:
             words.append((" ", link > 0))
         elif name in BLOCKS:
             close()
-            link, own_beside = 0, False
+            link, own_beside, own_mark = 0, False, False
             if m[2]:
                 if any(h[0] == name for h in held):
                     while held.pop()[0] != name:
                         pass
                 continue
-            _, beside, story, part = held[-1]
-            marks = {w for value in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", value.lower())} if m[4] else set()
-            aside = name in ASIDE or (name == "header" and not story) or (bool(marks & BESIDE) and name not in ("html", "body", "main"))
+            _, beside, story, part, marks, outer = held[-1]
+            names = {w for value in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", value.lower())} if m[4] else set()
+            aside = name in ASIDE or (name == "header" and not story)
+            # An article inside another one is a comment or a teaser, so its names count.
+            plain = name in ("html", "body", "main") or name == "article" and all(h[0] != "article" for h in held)
+            mark = bool(names & BESIDE) and not plain
             if name in HOLDERS:
                 if name in STORY:
                     parts += 1
                     part, story = parts, True
-                held.append((name, beside or aside, story, part))
+                    if plain:
+                        outer = marks
+                held.append((name, beside or aside, story, part, marks + mark, outer))
             else:
-                own_beside = aside
+                own_beside, own_mark = aside, mark
     words.append((page[at:], link > 0))
     close()
-    return blocks
+    return settle_marks(blocks)
+
+
+def settle_marks(blocks: list[Block]) -> list[Block]:
+    """``blocks`` with marked ones set beside the text. Marks around the whole article, as of a wrapper named no-sidebar,
+    say nothing; the article is the least marked one that holds text."""
+    if not any(b.marks for b in blocks):
+        return blocks
+    inner = [b for b in blocks if b.story and not b.beside and b.marks == b.outer]
+    free = 0
+    if inner and any(b.outer for b in inner):
+        free = min([b.outer for b in inner if decide(b, True)] or [b.outer for b in inner])
+    return [b._replace(beside=b.beside or b.marks > free) for b in blocks]
 
 
 def decide(block: Block, in_story: bool) -> bool | None:
