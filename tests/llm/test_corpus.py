@@ -144,6 +144,16 @@ def test_names_around_an_article_do_not_hide_it():
         assert main_text.main_text(page).replace("Cats\n", "") == text, page
 
 
+def test_links_inside_the_article_stay():
+    text = "The cat is on the mat, and it is one of the cats that we know by name."
+    story = f"<h1><a href=x>All about cats</a></h1><p>By Ann<p>{text}<ol><li><a href=y>Cats of the world, second edition</a></ol>"
+    menu = "<nav><a href=x>Home</a></nav><ul class=related><li><a href=z>More cats</a></ul>"
+    want = f"All about cats\nBy Ann\n{text}\nCats of the world, second edition"
+    assert main_text.main_text(f"<article>{story}{menu}</article>") == want
+    assert main_text.main_text(f"<main>{story}{menu}</main>") == want
+    assert main_text.main_text(f"<main><ul><li><a href=x>All posts</a></ul><article>{story}</article></main>") == want
+
+
 def test_classifiers_learn_from_labels(docs):
     clean = [t for t in texts(150) if t and len(t) > 60]
     # "grumbold" stands for an insult.

@@ -1,7 +1,7 @@
 """The main text of web pages by two passes over their blocks.
 
-The first pass decides clear cases: blocks in menus, footers, forms and the like, or made mostly of links, are left out;
-long blocks with the usual share of stop words are text. The second pass gives every other block, mostly a short one, the
+The first pass decides clear cases: blocks in menus, footers, forms and the like are left out, and outside the article also
+those made mostly of links; long blocks with the usual share of stop words are text. The second pass gives every other block, mostly a short one, the
 label of the nearest decided block in the same part of the page.
 """
 
@@ -54,6 +54,7 @@ class Block(NamedTuple):
     story: bool
     marks: int  # elements around it whose names mark them as beside the text
     outer: int  # those of them around the whole article
+    article: bool  # in an article element, not only in main
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -69,7 +70,8 @@ def split_blocks(page: str) -> list[Block]:
         if text:
             linked = " ".join(html.unescape("".join(w for w, in_link in words if in_link)).split())
             _, beside, story, part, marks, outer = held[-1]
-            blocks.append(Block(text, len(linked), part, beside or own_beside, story, marks + own_mark, outer))
+            blocks.append(Block(text, len(linked), part, beside or own_beside, story, marks + own_mark, outer,
+                                any(h[0] == "article" for h in held)))
         words.clear()
 
     for m in MARKUP.finditer(page):
@@ -121,11 +123,14 @@ def settle_marks(blocks: list[Block]) -> list[Block]:
     return [b._replace(beside=b.beside or b.marks > free) for b in blocks]
 
 
-def decide(block: Block, in_story: bool) -> bool | None:
-    """Whether a block is text, or None if it cannot be told by itself. ``in_story``: the page has an article."""
+def decide(block: Block, in_story: bool, in_article: bool = False) -> bool | None:
+    """Whether a block is text, or None if it cannot be told by itself. ``in_story``: the page has an article or main
+    element; ``in_article``: it has an article element, so the rest of main is not the article."""
     size = len(block.text)
-    if block.beside or block.linked > LINK_SHARE * size or in_story and not block.story:
+    if block.beside or in_story and not block.story:
         return False
+    if block.linked > LINK_SHARE * size:  # in the article a linked heading or a list of references
+        return None if block.article or block.story and not in_article else False
     if size < SHORT:
         return None
     words = [w.strip(".,;:!?\"'()%#*$&|").lower() for w in block.text.split()]
@@ -139,7 +144,8 @@ def main_text(page: str) -> str:
     """The blocks of the main text, one per line."""
     blocks = split_blocks(page)
     in_story = any(b.story and not b.beside for b in blocks)
-    first = [decide(b, in_story) for b in blocks]
+    in_article = any(b.article and not b.beside for b in blocks)
+    first = [decide(b, in_story, in_article) for b in blocks]
     kept = []
     near: list[list[tuple[int, bool] | None]] = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
