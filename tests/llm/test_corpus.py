@@ -154,6 +154,13 @@ def test_links_inside_the_article_stay():
     assert main_text.main_text(f"<main><ul><li><a href=x>All posts</a></ul><article>{story}</article></main>") == want
 
 
+def test_short_texts_are_no_copies_of_each_other():
+    # "grumbold" stands for an insult.
+    clean, toxic = [f"Word{i} here." for i in range(60)], [f"Grumbold w{i}." for i in range(60)]
+    marks = np.r_[np.zeros(60, int), np.ones(60, int)]
+    assert "grumbold" in toxicity.toxic_stems(labelled.Sample(clean + toxic, marks, np.ones(120)))
+
+
 def test_classifiers_learn_from_labels(docs):
     clean = [t for t in texts(150) if t and len(t) > 60]
     # "grumbold" stands for an insult.

@@ -92,7 +92,7 @@ def toxic_stems(sample: Sample, ratio: float = 20.0, chance: float = 0.05) -> se
     seen = (Counter(), Counter())
     sizes, lines = np.ones(2), (set(), set())
     for text, mark in zip(sample.texts, sample.marks):
-        own = {s.strip() for s in re.split(r"[.!?\n]", text)}
+        own = {s.strip() for s in re.split(r"[.!?\n]", text)} - {""}  # nearly all texts have an empty one
         copied = len(own & lines[mark]) > 0.2 * len(own)
         lines[mark].update(own)
         if not copied:  # near copies share all their words, so only the first counts
