@@ -32,6 +32,19 @@ def test_late_and_repeated_messages_arrive_once(spark, per_file):
     assert sorted(got) == sorted({(r[3], r[4]) for r in rows})
 
 
+def test_latest_per_device_counts_late_messages(spark):
+    # Made-up devices, hours apart, newest first; the last message is far ahead and closes all other windows.
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    folder, out = work_path(spark, "sightings"), work_path(spark, "sightings-out")
+    for i, hours in enumerate([15, 10, 5, 0, 100]):
+        value = f'{{"macDevice":[{{"macAddress":"aabbccddeeff","deviceNo":"d{hours}","collectTime":"1"}}]}}'
+        row = (None, value.encode(), "probes", 0, i, start + dt.timedelta(hours=hours))
+        spark.createDataFrame([row, row], S.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    messages = S.read_stream(spark, folder, S.TOPIC_SCHEMA, max_files_per_trigger=1)
+    S.run(S.latest_per_device(S.stream_sightings(messages, "16 hours")), work_path(spark, "sightings-ckpt"), path=out).awaitTermination()
+    assert sorted((r.dev_no, r.n) for r in spark.read.parquet(out).collect()) == [("d0", 1), ("d10", 1), ("d15", 1), ("d5", 1)]
+
+
 def test_line_terminators_stay_in_tokens(spark):
     df = spark.createDataFrame([("hello \r",), ("12\r",), ("5\n",), ("12",)], "line string")
     assert [r[0] for r in df.select(tokens_space("line")).collect()][0] == ["hello", "\r"]
