@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tidewater import sinks
 from tidewater.operators import keyed as K
+from tidewater.operators import monitoring as M
 from tidewater.operators import partitions as P
 from tidewater.operators import probes as PR
 from tidewater.operators import topics as TP
@@ -151,6 +152,33 @@ CONSUMER_LAG_SQL = f"""WITH e AS (SELECT topic, "partition", max("offset") + 1 A
 SELECT group_id, topic, "partition", position, log_end, log_end - position AS lag FROM {_POS} LEFT JOIN e USING (topic, "partition")"""
 
 
+def device_health(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic, redeliveries, rejects, longest silence and typical delay of each device and day."""
+    return M.device_health(materialize(M.checked_messages(topic(spark, base)), "checked_messages"))
+
+
+DEVICE_HEALTH_SQL = f"""WITH s AS (SELECT topic, "partition", "offset", count(*) AS stored FROM probe_messages GROUP BY ALL),
+m AS (SELECT try(decode(key)) AS device, epoch_us("timestamp") AS stamp, stored, reason, ct,
+  stamp - lag(stamp) OVER (PARTITION BY try(decode(key)) ORDER BY "timestamp") AS pause FROM {_PARSED} JOIN s USING (topic, "partition", "offset"))
+SELECT device, make_timestamp(stamp)::DATE AS day, count(*)::BIGINT AS n_messages, (sum(stored) - count(*))::BIGINT AS n_redelivered,
+  count(reason)::BIGINT AS n_rejected, max(pause)::BIGINT AS longest_silence_us,
+  median(stamp - try_cast(ct AS HUGEINT) * 1000) FILTER (WHERE reason IS NULL AND ct <> '') / 1000 AS median_delay_ms
+FROM m GROUP BY ALL"""
+
+
+def delivery_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Hour by hour, how long messages waited for each consumer group and how many are unread."""
+    return M.delivery_delay(topic(spark, base), read_table(spark, base, "consumer_offsets"))
+
+
+DELIVERY_DELAY_SQL = f"""WITH m AS (SELECT g.group_id, m.*, (SELECT min(committed_at) FROM consumer_offsets c WHERE c.group_id = g.group_id
+  AND c.topic = m.topic AND c."partition" = m."partition" AND c.next_offset > m."offset") AS read_at
+  FROM {_MSGS} m JOIN (SELECT DISTINCT group_id, topic FROM consumer_offsets) g USING (topic))
+SELECT group_id, topic, date_trunc('hour', "timestamp") AS hour, count(*)::BIGINT AS n_messages,
+  (count(*) - count(read_at))::BIGINT AS n_unread, median(epoch_us(read_at) - epoch_us("timestamp"))::DOUBLE AS median_delay_us,
+  max(epoch_us(read_at) - epoch_us("timestamp"))::BIGINT AS max_delay_us FROM m GROUP BY ALL"""
+
+
 def read_from_offsets(spark: SparkSession, base: str) -> DataFrame:
     """Backfill for group 'loader-b' and write its next ledger."""
     rows, ledger = TP.read_from_offsets(topic(spark, base), read_table(spark, base, "consumer_offsets"), "loader-b")
