@@ -51,6 +51,21 @@ def current_view(cells: DataFrame) -> DataFrame:
             .select(*CELL_KEY, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value")))
 
 
+def value_history(versions: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
+    """The states that some columns of a row took in turn: rowkey, valid_from, valid_to and a column for each qualifier.
+
+    A state begins when one of the values changes and ends where the next begins; the last has no end. A column is null before
+    its first version. Versions with equal ts take effect together.
+    """
+    held = F.struct("value")  # tells a null value from no version
+    times = (versions.filter((F.col("family") == family) & F.col("qualifier").isin(qualifiers)).groupBy("rowkey", "ts")
+             .agg(*[F.max(F.when(F.col("qualifier") == q, held)).alias(q) for q in qualifiers]))
+    order = Window.partitionBy("rowkey").orderBy("ts")
+    now = times.select("rowkey", "ts", F.struct(*[F.last(q, ignorenulls=True).over(order)["value"].alias(q) for q in qualifiers]).alias("state"))
+    changed = now.withColumn("before", F.lag("state").over(order)).filter(F.col("before").isNull() | (F.col("before") != F.col("state")))
+    return changed.select("rowkey", F.col("ts").alias("valid_from"), F.lead("ts").over(order).alias("valid_to"), "state.*")
+
+
 def latest_versions(cells: DataFrame, n: int, name: str = "version") -> DataFrame:
     """The newest ``n`` versions of every cell, numbered 1 for the newest.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.encoding import day_of_timestamp, utf8
+from tidewater.functions.encoding import MS_PER_DAY, MS_PER_HOUR, day_of_millis, day_of_timestamp, utf8
 from tidewater.operators.probes import MESSAGE_KEY, parse_messages
 from tidewater.operators.quantiles import exact_median, join_keys
 
@@ -43,6 +43,33 @@ def device_health(messages: DataFrame) -> DataFrame:
     return join_keys(days, delays, ["device", "day"], "left").select(*days.columns, (F.col("median") / 1000).alias("median_delay_ms"))
 
 
+def device_occupancy(stays: DataFrame) -> DataFrame:
+    """The busiest moment of each device and day on which a stay begins: dev_no, day, peak and peak_at (ms).
+
+    ``stays`` has dev_no, mac_address, start_time and end_time (ms, both included). Stays with a null or with their start after
+    their end are skipped. Overlapping stays of one address become one. Arrivals and departures are then added up hour by hour,
+    each hour beginning with the number left by the earlier ones, so that a busy device is spread over many tasks.
+    """
+    told = (stays.filter("start_time <= end_time and dev_no is not null and mac_address is not null")
+            .select("dev_no", F.lower("mac_address").alias("mac"), F.col("start_time").alias("start"), F.col("end_time").alias("end")))
+    days = told.select("dev_no", (F.col("start") - F.pmod("start", F.lit(MS_PER_DAY))).alias("at")).distinct()
+    earlier = Window.partitionBy("dev_no", "mac").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    runs = Window.partitionBy("dev_no", "mac").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce((F.col("start") > F.max("end").over(earlier)).cast("int"), F.lit(1))
+    whole = (told.withColumn("apart", apart).withColumn("run", F.sum("apart").over(runs)).groupBy("dev_no", "mac", "run")
+             .agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    turns = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("n")), F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("n")))
+    moments = (whole.select("dev_no", F.inline(turns)).unionByName(days.withColumn("n", F.lit(0))).groupBy("dev_no", "at").agg(F.sum("n").alias("n"))
+               .withColumn("hour", F.col("at") - F.pmod("at", F.lit(MS_PER_HOUR))))
+    before = Window.partitionBy("dev_no").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = moments.groupBy("dev_no", "hour").agg(F.sum("n").alias("n")).select("dev_no", "hour", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("left"))
+    within = Window.partitionBy("dev_no", "hour").orderBy("at")
+    present = (moments.join(hours, ["dev_no", "hour"]).withColumn("present", F.col("left") + F.sum("n").over(within))
+               .withColumn("day", F.col("at") - F.pmod("at", F.lit(MS_PER_DAY))))
+    peaks = present.groupBy("dev_no", "day").agg(F.max("present").alias("peak"), F.min_by("at", F.struct(-F.col("present"), "at")).alias("peak_at"))
+    return peaks.join(days.withColumnRenamed("at", "day"), ["dev_no", "day"]).select("dev_no", day_of_millis("day").alias("day"), "peak", "peak_at")
+
+
 def delivery_delay(log: DataFrame, commits: DataFrame) -> DataFrame:
     """How long the messages of each hour waited for each group of readers, and how many are unread.
 

@@ -8,7 +8,7 @@ never put more than one partial row per task into the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_trim, tokenize, tokens_space, tokens_whitespace
@@ -66,6 +66,36 @@ def inverted_index_long(lines: DataFrame, doc: str = "path", tokenizer: str = "w
             .groupBy("word", "doc").agg(F.count(F.lit(1)).alias("n")))
 
 
+def key_terms(postings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each document that set it apart, from an ``inverted_index_long``: doc, rank, word, n, n_files, weight.
+
+    The weight is n * ln(documents / documents with the word). Spark keeps the best ``k`` of a document in each task before
+    they are compared.
+    """
+    spread = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    total = postings.agg(F.count_distinct("doc").alias("total"))  # one row
+    weight = F.round(F.col("n") * F.log(F.col("total") / F.col("n_files")), 6)
+    best = Window.partitionBy("doc").orderBy(F.col("weight").desc(), "word")
+    return (postings.join(spread, "word").crossJoin(F.broadcast(total)).withColumn("weight", weight)
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("doc", "rank", "word", "n", "n_files", "weight"))
+
+
+def search_results(terms: DataFrame, lines: DataFrame, doc: str = "path", k: int = 10, tokenizer: str = "whitespace") -> DataFrame:
+    """For each different ``term`` the ``k`` documents that hold it most often: term, rank, doc, n, n_searches, n_files.
+
+    A term that no document holds has one row of rank 0. Words that nobody searched are dropped before they are counted, and
+    Spark keeps the best ``k`` of a term in each task, so no list of all documents of a term is built.
+    """
+    asked = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_searches"))
+    words = lines.select(F.col(doc).alias("doc"), F.explode(tokenize(F.col("line"), tokenizer)).alias("term"))
+    held = words.join(asked, "term", "left_semi").groupBy("term", "doc").agg(F.count(F.lit(1)).alias("n"))
+    files = held.groupBy("term").agg(F.count(F.lit(1)).alias("n_files"))
+    best = Window.partitionBy("term").orderBy(F.col("n").desc(), "doc")
+    top = held.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return (asked.join(files, "term", "left").join(top, "term", "left")
+            .select("term", F.coalesce("rank", F.lit(0)).alias("rank"), "doc", "n", "n_searches", F.coalesce("n_files", F.lit(0)).alias("n_files")))
+
+
 def inverted_index(lines: DataFrame, doc: str = "path", tokenizer: str = "whitespace") -> DataFrame:
     """``word, postings``: ``doc:n;`` for every document holding the word, by document."""
     pairs = inverted_index_long(lines, doc, tokenizer)

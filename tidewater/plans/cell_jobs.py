@@ -49,6 +49,23 @@ def scan_rows_long(spark: SparkSession, base: str) -> DataFrame:
 SCAN_ROWS_LONG_SQL = f"SELECT rowkey, family || ':' || qualifier AS \"column\", value FROM {_CUR}"
 
 
+def profile_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which name, sex, age and department each row key had, from when to when."""
+    return _write_back(spark, C.value_history(cells(spark, base), "info", ["name", "sex", "age", "department"]), "profile_history")
+
+
+PROFILE_HISTORY_SQL = """WITH t AS (SELECT rowkey, ts, max(value) FILTER (WHERE qualifier = 'name') AS name, max(value) FILTER (WHERE qualifier = 'sex') AS sex,
+  max(value) FILTER (WHERE qualifier = 'age') AS age, max(value) FILTER (WHERE qualifier = 'department') AS department FROM cell_versions
+  WHERE family = 'info' AND qualifier IN ('name', 'sex', 'age', 'department') GROUP BY ALL),
+s AS (SELECT rowkey, ts, last_value(name IGNORE NULLS) OVER w AS name, last_value(sex IGNORE NULLS) OVER w AS sex,
+  last_value(age IGNORE NULLS) OVER w AS age, last_value(department IGNORE NULLS) OVER w AS department FROM t
+  WINDOW w AS (PARTITION BY rowkey ORDER BY ts)),
+c AS (SELECT *, lag(ts) OVER w IS NULL OR (lag(name) OVER w, lag(sex) OVER w, lag(age) OVER w, lag(department) OVER w)
+  IS DISTINCT FROM (name, sex, age, department) AS changed FROM s WINDOW w AS (PARTITION BY rowkey ORDER BY ts))
+SELECT rowkey, ts AS valid_from, lead(ts) OVER (PARTITION BY rowkey ORDER BY ts) AS valid_to, name, sex, age, department
+FROM c WHERE changed"""
+
+
 def scan_key_range(spark: SparkSession, base: str) -> DataFrame:
     return C.current_view(C.key_range(cells(spark, base), "000000100", "000000200"))
 

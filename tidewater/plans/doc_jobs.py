@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater import sinks
 from tidewater.operators import documents as D
+from tidewater.operators import monitoring as M
 from tidewater.operators import sampling as S
 from tidewater.operators.ordering import with_position
 from tidewater.session import materialize, work_path
@@ -202,6 +203,18 @@ def zip_with_index(spark: SparkSession, base: str) -> DataFrame:
 ZIP_WITH_INDEX_SQL = "SELECT _index, _id, (row_number() OVER (ORDER BY _index, _id) - 1)::BIGINT AS idx FROM posts"
 
 
+def device_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    """How many addresses were at each device at the busiest moment of each day, and when."""
+    return M.device_occupancy(read_table(spark, base, "track_docs"))
+
+
+DEVICE_OCCUPANCY_SQL = """WITH s AS (SELECT DISTINCT dev_no, lower(mac_address) AS mac, start_time, end_time, start_time // 86400000 AS day
+  FROM track_docs WHERE start_time <= end_time AND dev_no IS NOT NULL AND mac_address IS NOT NULL),
+m AS (SELECT dev_no, day, start_time AS moment FROM s UNION SELECT dev_no, day, day * 86400000 FROM s),
+n AS (SELECT m.dev_no, m.day, moment, count(DISTINCT mac)::BIGINT AS n FROM m LEFT JOIN s ON s.dev_no = m.dev_no AND moment BETWEEN start_time AND end_time GROUP BY ALL)
+SELECT dev_no, DATE '1970-01-01' + day::INTEGER AS day, max(n) AS peak, arg_min(moment, (-n, moment)) AS peak_at FROM n GROUP BY dev_no, day"""
+
+
 def cross_join(spark: SparkSession, base: str) -> DataFrame:
     t = _tracks(spark, base)
     devices = t.select("dev_no").filter(F.col("dev_no").isNotNull()).distinct()

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tidewater import sinks
 from tidewater.operators import text as T
-from tidewater.sources.tables import CODES_PREFIX, notes, text_files
+from tidewater.sources.tables import CODES_PREFIX, notes, stream_lines, text_files
 from tidewater.session import materialize, work_path
+from tidewater.streaming.jobs import search_terms
 
 # Java-style single-space split in DuckDB: trailing empties dropped, '' -> [''], all spaces -> [].
 _SPACE_TOKENS = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
@@ -97,6 +98,30 @@ INVERTED_INDEX_LONG_SQL = f"""SELECT word, path, count(*)::BIGINT AS n FROM (SEL
 GROUP BY ALL"""
 
 
+def key_terms(spark: SparkSession, base: str) -> DataFrame:
+    """The ten words that set each notes file apart."""
+    return T.key_terms(T.inverted_index_long(notes(spark, base))).withColumnRenamed("doc", "path")
+
+
+KEY_TERMS_SQL = f"""WITH p AS ({INVERTED_INDEX_LONG_SQL}), d AS (SELECT word, count(*)::BIGINT AS n_files FROM p GROUP BY word),
+w AS (SELECT path, word, n, n_files, round(n * ln((SELECT count(DISTINCT path) FROM p) / n_files), 6) AS weight FROM p JOIN d USING (word))
+SELECT path, (row_number() OVER (PARTITION BY path ORDER BY weight DESC, word))::INTEGER AS rank, word, n, n_files, weight FROM w QUALIFY rank <= 10"""
+
+
+def search_log_results(spark: SparkSession, base: str) -> DataFrame:
+    """The ten notes files that answer each searched term best, and the terms that find nothing."""
+    terms = search_terms(stream_lines(spark, base, "search"))
+    return T.search_results(terms, notes(spark, base)).withColumnRenamed("doc", "path")
+
+
+SEARCH_LOG_RESULTS_SQL = f"""WITH s AS (SELECT string_split(line, ' ')[2] AS term, count(*)::BIGINT AS n_searches FROM stream_lines
+  WHERE channel = 'search' AND len(string_split(line, ' ')) >= 2 GROUP BY 1),
+p AS ({INVERTED_INDEX_LONG_SQL}), f AS (SELECT word, count(*)::BIGINT AS n_files FROM p GROUP BY word),
+r AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY n DESC, path) AS rank FROM p QUALIFY rank <= 10)
+SELECT term, coalesce(rank, 0)::INTEGER AS rank, path, n, n_searches, coalesce(n_files, 0) AS n_files
+FROM s LEFT JOIN f ON f.word = term LEFT JOIN r ON r.word = term"""
+
+
 def frequency_groups_long(spark: SparkSession, base: str) -> DataFrame:
     """Words with their frequency as rows, for frequencies that too many words share for one string."""
     return T.frequency_groups_long(notes(spark, base), "whitespace")
