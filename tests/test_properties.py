@@ -3,6 +3,7 @@ tolerances of estimates, laws of layout-dependent labels, exact round trips,
 and small hand-built inputs with odd rows."""
 
 import json
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -157,6 +158,34 @@ def test_apply_changes_on_odd_rows(spark, odd):
     assert got == want
 
 
+def test_apply_changes_on_busy_cells(spark):
+    rng, ops = random.Random(6), ["put", "put", "increment", "increment", "increment", "append", "append", "check_put", "delete_latest", "delete_family"]
+    cells = [("r", "f", f"q{i % 3}", i // 3, b"5") for i in range(12)]
+    changes, op = [], "put"
+    for seq in range(600):
+        op = rng.choice(ops) if rng.random() < 0.4 else op
+        column = (None, None) if op == "delete_row" else ("f", None) if op == "delete_family" else ("f", f"q{rng.randrange(3)}")
+        value = rng.choice([b"1", b"20", b"-3", b"x", None]) if rng.random() < 0.3 else b"2"
+        changes.append((seq, op, "r", *column, rng.choice([None, seq, 3, 5, 7]), value, rng.choice([None, b"2", b"5"])))
+    columns = "rowkey string, family string, qualifier string, ts long, value binary"
+    got = U.apply_changes(spark.createDataFrame(cells, columns),
+                          spark.createDataFrame(changes, f"seq long, op string, {columns}, expected binary")).collect()
+    names = ["rowkey", "family", "qualifier", "ts", "value"]
+    want = _fold_cells([dict(zip(names, c)) for c in cells], [dict(zip(["seq", "op", *names, "expected"], c)) for c in changes])
+    assert sorted((r.rowkey, r.family, r.qualifier, r.ts, _b(r.value)) for r in got) == sorted((*w[:4], _b(w[4])) for w in want)
+
+
+def test_a_hundred_thousand_increments_of_one_cell(spark):
+    columns = "rowkey string, family string, qualifier string, ts long, value binary"
+    changes = spark.range(100_000).selectExpr("id as seq", "'increment' as op", "'r' as rowkey", "'f' as family", "'q' as qualifier", "id as ts",
+                                              "cast('1' as binary) as value", "cast(null as binary) as expected")
+    made = U.apply_changes(spark.createDataFrame([("r", "f", "q", 50_000, b"7")], columns), changes)
+    values = {r.ts: int(bytes(r.value)) for r in made.collect()}
+    full = U.apply_changes(spark.createDataFrame([("r", "f", "q", -1, str(2**63 - 1).encode())], columns), changes.filter("seq = 0")).collect()
+    assert [r.ts for r in full] == [-1]
+    assert len(values) == 100_000 and values[10] == 8 and values[50_000] == 8 and values[99_999] == 7 + 50_000
+
+
 def test_apply_doc_changes_matches_sequential_fold(spark, base):
     fields = ["user", "post_date", "message", "location", "sex"]
     docs = {(p["_index"], p["_id"]): {f: p[f] for f in fields} for p in _table(base, "posts")}

@@ -14,7 +14,9 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.encoding import utf8
@@ -96,15 +98,15 @@ def _int_text(c):
 def increment_counters(cells: DataFrame, changes: DataFrame, default_ts: int = DEFAULT_TS) -> DataFrame:
     """Add summed integer deltas to counters held as decimal text, as a new
     version at ``default_ts``; a missing cell starts at 0 and a cell holding
-    something other than an integer is left alone."""
+    something other than an integer, or a sum beyond 64 bits, is left alone."""
     inc = _op(changes, "increment").withColumn("_d", _int_text(space_trim(utf8("value"))))
-    deltas = inc.filter(F.col("_d").isNotNull()).groupBy(*CELL_KEY).agg(F.sum("_d").alias("_sum"))
+    deltas = inc.filter(F.col("_d").isNotNull()).groupBy(*CELL_KEY).agg(F.sum(F.col("_d").cast("decimal(20,0)")).alias("_sum"))
     cur = _current_of(cells, deltas).select(*CELL_KEY, space_trim(utf8("value")).alias("_cur"))
     start = F.when(F.col("_cur").isNull(), F.lit(0)).otherwise(_int_text(F.col("_cur")))
     writes = (deltas.join(cur, CELL_KEY, "left").withColumn("_start", start)
-              .filter(F.col("_start").isNotNull())
+              .withColumn("_total", (F.col("_start") + F.col("_sum")).try_cast("bigint")).filter("_total is not null")
               .select(*CELL_KEY, F.lit(default_ts).cast("long").alias("ts"),
-                      (F.col("_start") + F.col("_sum")).cast("string").cast("binary").alias("value")))
+                      F.col("_total").cast("string").cast("binary").alias("value")))
     return upsert(cells, writes)
 
 
@@ -127,42 +129,87 @@ def delete_cells(cells: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(*CELL_COLUMNS).unionByName(ranked)
 
 
-# The per-cell fold of apply_changes, over ``state`` = array<struct<ts, value>>
-# and one event ``e`` = struct<seq, op, ts, value, expected>.
-_CUR = "array_max(acc)"
-_PUT = "concat(filter(acc, v -> v.ts <> e.ts), array(named_struct('ts', e.ts, 'value', {value})))"
-_CUR_TEXT = f"btrim(make_valid_utf8(cast({_CUR}.value AS STRING)), ' ')"
-_DELTA_TEXT = "btrim(make_valid_utf8(cast(e.value AS STRING)), ' ')"
-_INT = INT_PATTERN.replace("\\", "\\\\")  # inside a SQL string a backslash is written twice
-_FOLD = f"""
-aggregate(events, coalesce(state, cast(array() AS array<struct<ts: bigint, value: binary>>)), (acc, e) ->
-  CASE e.op
-    WHEN 'put' THEN {_PUT.format(value='e.value')}
-    WHEN 'check_put' THEN
-      CASE WHEN (e.expected IS NULL AND size(acc) = 0) OR (size(acc) > 0 AND {_CUR}.value = e.expected)
-           THEN {_PUT.format(value='e.value')} ELSE acc END
-    WHEN 'append' THEN {_PUT.format(value=f"concat(coalesce({_CUR}.value, X''), coalesce(e.value, X''))")}
-    WHEN 'increment' THEN
-      CASE WHEN (size(acc) = 0 OR ({_CUR_TEXT} RLIKE '{_INT}' AND try_cast({_CUR_TEXT} AS BIGINT) IS NOT NULL))
-                AND {_DELTA_TEXT} RLIKE '{_INT}' AND try_cast({_DELTA_TEXT} AS BIGINT) IS NOT NULL
-           THEN {_PUT.format(value=f"cast(cast(coalesce(try_cast({_CUR_TEXT} AS BIGINT), 0) + cast({_DELTA_TEXT} AS BIGINT) AS STRING) AS BINARY)")}
-           ELSE acc END
-    WHEN 'delete_latest' THEN filter(acc, v -> v.ts <> {_CUR}.ts)
-    WHEN 'clear' THEN cast(array() AS array<struct<ts: bigint, value: binary>>)
-    ELSE acc
-  END)
-"""
+STATE = "array<struct<ts:bigint,value:binary>>"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _runs(events: DataFrame) -> DataFrame:
+    """The changes of each cell in runs that one step can apply: cell, run, op, times and items (one for each time).
+
+    Neighbouring puts join, and so do newest-version deletes, increments whose times do not fall, and appends of one time. An
+    item holds the last value written at its time, the last delta, the sum of the deltas up to it, and all suffixes in a row.
+    """
+    order = Window.partitionBy("cell").orderBy("seq")
+    same = F.col("op") == F.lag("op").over(order)
+    joins = (F.when(F.col("op").isin("put", "delete_latest", "clear"), same)
+             .when(F.col("op") == "increment", same & (F.col("ts") >= F.lag("ts").over(order)))
+             .when(F.col("op") == "append", same & (F.col("ts") == F.lag("ts").over(order))))
+    delta = F.when(F.col("op") == "increment", _int_text(space_trim(utf8("value")))).cast("decimal(38,0)")
+    known = events.withColumn("delta", delta).filter("op <> 'increment' or delta is not null")
+    numbered = (known.withColumn("begins", F.when(joins, 0).otherwise(1))
+                .withColumn("run", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("total", F.sum("delta").over(Window.partitionBy("cell", "run").orderBy("seq"))))
+    suffixes = F.expr("listagg(value) WITHIN GROUP (ORDER BY seq)")
+    items = (numbered.groupBy("cell", "run", "op", "ts")
+             .agg(F.max_by(F.struct("value", "expected", "delta", "total"), "seq").alias("last"), suffixes.alias("suffixes"), F.count(F.lit(1)).alias("n"))
+             .select("cell", "run", "op", F.struct("ts", "last.*", "suffixes", "n").alias("item")))
+    return items.groupBy("cell", "run", "op").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _written(state: Column, made: Column) -> Column:
+    """The versions of a cell after those in ``made`` were written."""
+    times = F.transform(made, lambda m: m["ts"])
+    return _bound(times, lambda t: F.concat(F.filter(state, lambda v: ~F.array_contains(t, v["ts"])), made))
+
+
+def _apply_run(state: Column, run: Column) -> Column:
+    """The versions of a cell after a run. Only a write at or after the newest version changes what later changes see."""
+    items, first, none = run["items"], F.get(run["items"], 0), F.array().cast(STATE)
+
+    def version(ts: Column, value: Column) -> Column:
+        return F.struct(ts.alias("ts"), value.cast("binary").alias("value"))
+
+    def after(now: Column) -> Column:
+        late = now.isNull() | (first["ts"] >= now["ts"])
+        text = space_trim(utf8(now["value"]))
+        count = F.when(now.isNull(), F.lit(0)).otherwise(_int_text(text))
+
+        def raised(start: Column) -> Column:
+            def add(i: Column) -> Column:
+                total = count + F.when(i["ts"] < now["ts"], i["delta"]).otherwise(i["total"] - start)
+                return version(i["ts"], total.try_cast("bigint").cast("string"))
+            return F.filter(F.transform(items, add), lambda v: v["value"].isNotNull())
+
+        earlier = F.get(F.reverse(F.filter(items, lambda i: i["ts"] < now["ts"])), 0)
+        holds = F.when(first["expected"].isNull(), now.isNull()).otherwise(F.coalesce(now["value"] == first["expected"], F.lit(False)))
+        suffix = F.when(late, first["suffixes"]).otherwise(first["value"])
+        appended = F.concat(F.coalesce(now["value"], F.lit(b"")), F.coalesce(suffix, F.lit(b"")))
+        return (F.when(run["op"] == "put", F.transform(items, lambda i: version(i["ts"], i["value"])))
+                .when(run["op"] == "increment", F.when(count.isNotNull(), _bound(F.coalesce(earlier["total"], F.lit(0)), raised)))
+                .when(run["op"] == "append", F.array(version(first["ts"], appended)))
+                .when((run["op"] == "check_put") & holds, F.array(version(first["ts"], first["value"]))))
+
+    removed = F.aggregate(items, F.lit(0).cast("long"), lambda n, i: n + i["n"])
+    left = F.greatest(F.size(state) - removed, F.lit(0)).cast("int")
+    return (F.when(run["op"] == "clear", none).when(run["op"] == "delete_latest", F.slice(F.sort_array(state), F.lit(1), left))
+            .otherwise(_bound(_bound(F.array_max(state), after), lambda made: F.when(made.isNull(), state).otherwise(_written(state, made)))))
 
 
 def apply_changes(cells: DataFrame, changes: DataFrame, default_ts: int = DEFAULT_TS) -> DataFrame:
     """Apply a mixed batch in ``seq`` order, each change seeing the state the
     earlier ones left.
 
-    The fold runs per *cell*, not per row: a row or family delete becomes a
+    Work is split by *cell*, not by row: a row or family delete becomes a
     'clear' event on every cell it covers (cells already stored or created by
-    the batch). So a row key holding a large share of the table is still
-    spread over many groups, and each group holds one cell's few versions and
-    its changes. Cells without changes bypass the fold.
+    the batch), so a row key holding a large share of the table is still
+    spread over many groups. Neighbouring changes of one kind are summed up
+    first and applied in one step, so the time for a busy cell grows with its
+    changes. A counter that would leave 64 bits is not written. Cells
+    without changes pass through.
     """
     ch = _with_ts(changes.withColumn("op", F.lower(F.col("op"))), default_ts)
     ev = F.struct("seq", "op", "ts", "value", "expected").alias("e")
@@ -183,13 +230,13 @@ def apply_changes(cells: DataFrame, changes: DataFrame, default_ts: int = DEFAUL
     row_ev = clear(universe.join(row_del, "rowkey"))
     # Stored once for both joins. A cell is compared as one value, so that a missing family or qualifier equals itself.
     cell = F.struct(*CELL_KEY).alias("cell")
-    events = materialize(cell_ev.unionByName(fam_ev).unionByName(row_ev)
-                         .groupBy(cell).agg(F.array_sort(F.collect_list("e")).alias("events")), "cell_events")
+    runs = _runs(cell_ev.unionByName(fam_ev).unionByName(row_ev).select(cell, "e.*"))
+    events = materialize(runs.groupBy("cell").agg(F.array_sort(F.collect_list(F.struct("run", "op", "items"))).alias("runs")), "cell_events")
     keyed = cells.select(cell, "ts", "value")
     state = (keyed.join(events.select("cell"), "cell", "left_semi")
              .groupBy("cell").agg(F.collect_list(F.struct("ts", "value")).alias("state")))
-    folded = (events.join(state, "cell", "left")
-              .select("cell", F.explode(F.expr(_FOLD)).alias("v"))
+    final = F.aggregate("runs", F.coalesce("state", F.array().cast(STATE)), _apply_run)
+    folded = (events.join(state, "cell", "left").select("cell", F.explode(final).alias("v"))
               .select("cell.*", F.col("v.ts").alias("ts"), F.col("v.value").alias("value")))
     untouched = keyed.join(events.select("cell"), "cell", "left_anti").select("cell.*", "ts", "value")
     return untouched.select(*CELL_COLUMNS).unionByName(folded)
