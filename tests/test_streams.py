@@ -33,16 +33,32 @@ def test_late_and_repeated_messages_arrive_once(spark, per_file):
 
 
 def test_latest_per_device_counts_late_messages(spark):
-    # Made-up devices, hours apart, newest first; the last message is far ahead and closes all other windows.
+    # Made-up devices, hours apart, newest first; two fall into one window, in different batches.
     start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     folder, out = work_path(spark, "sightings"), work_path(spark, "sightings-out")
-    for i, hours in enumerate([15, 10, 5, 0, 100]):
+    for i, hours in enumerate([15, 10, 5, 0, 0]):
         value = f'{{"macDevice":[{{"macAddress":"aabbccddeeff","deviceNo":"d{hours}","collectTime":"1"}}]}}'
-        row = (None, value.encode(), "probes", 0, i, start + dt.timedelta(hours=hours))
+        row = (None, value.encode(), "probes", 0, i if i < 4 else 9, start + dt.timedelta(hours=hours))
         spark.createDataFrame([row, row], S.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
     messages = S.read_stream(spark, folder, S.TOPIC_SCHEMA, max_files_per_trigger=1)
-    S.run(S.latest_per_device(S.stream_sightings(messages, "16 hours")), work_path(spark, "sightings-ckpt"), path=out).awaitTermination()
-    assert sorted((r.dev_no, r.n) for r in spark.read.parquet(out).collect()) == [("d0", 1), ("d10", 1), ("d15", 1), ("d5", 1)]
+    S.run(messages, work_path(spark, "sightings-ckpt"), sink=S.distinct_message_sink(out, S.latest_in_batch)).awaitTermination()
+    found = sorted((r.dev_no, r.n, r.offset) for r in S.merge_latest(S.read_batches(spark, out)).collect())
+    assert found == [("d0", 2, 9), ("d10", 1, 1), ("d15", 1, 0), ("d5", 1, 2)]
+
+
+def test_a_replayed_batch_replaces_its_output(spark):
+    out = work_path(spark, "replayed")
+    write = S.distinct_message_sink(out)
+
+    def batch(*offsets):
+        return spark.createDataFrame([(None, b"v", "t", 0, i, None) for i in offsets], S.TOPIC_SCHEMA)
+
+    write(batch(5, 6, 6, 9), 0)
+    for _ in range(2):
+        write(batch(6, 7, 8, 2), 1)
+    write(batch(2, 3, 7, 10), 2)
+    assert sorted((r.batch_id, r.offset) for r in spark.read.parquet(out).collect()) == [(0, 5), (0, 6), (0, 9), (1, 2), (1, 7), (1, 8), (2, 3), (2, 10)]
+    assert sorted((r.low, r.high) for r in spark.read.parquet(f"{out}-offsets/0").collect()) == [(2, 3), (5, 10)]
 
 
 def test_line_terminators_stay_in_tokens(spark):
