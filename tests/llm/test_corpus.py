@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tidewater.llm import (credential_scan, exact_copies, fingerprints, labelled, main_text, mixing, packing, quality, similar_texts,
                            token_files, toxicity)
-from tidewater.llm.tokens import vocabulary_path
+from tidewater.llm.tokens import Encoder, vocabulary_path
 from tidewater.session import work_path
 
 SCHEMA = "doc_id long, text string, source string, score string"
@@ -38,6 +38,15 @@ def test_token_files_round_trip(spark, docs):
     assert [r.ids for r in found] == want and [r.doc_id for r in found] == [r.doc_id for r in rows]
 
 
+def test_ids_equal_those_of_whole_texts():
+    rng = random.Random(8)
+    parts = ["the", " cat", "\n", " ", "\t", "é", "日本", "!", "'s", "12", "\u00a0", "\u200b", "\x85", "\r", "<|", "|>", "\x00", "_", "\U0001f600", "a\u0301"]
+    made = ["", *parts, *("".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(4000))]
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    want = [e.ids + [0] for e in tokenizer.encode_batch(made, add_special_tokens=False)]
+    assert [i.tolist() for i in Encoder(vocabulary_path()).ids(made)] == want
+
+
 def test_words_hold_any_id():
     ids = np.random.default_rng(1).choice([0, 1, 63, 64, 1023, 40000, 2**20 - 1, 2**20, 2**32 - 1], 5000).astype(np.uint32)
     assert (token_files.unpack_words(*token_files.pack_words(ids), len(ids)) == ids).all()
@@ -50,6 +59,18 @@ def test_packing_keeps_every_token(docs):
     assert all(zlib.crc32(np.array(i, "<u4").tobytes()) == c for i, c in zip(rows.ids, rows.ids_crc32))
 
 
+def test_packed_ids_are_those_of_the_tokenizer(docs):
+    rows = packing.pack_documents(docs, with_ids=True).toPandas().sort_values(["sequence_id", "offset"])
+    tokenizer, found = Tokenizer.from_file(vocabulary_path()), []
+    for r in rows.itertuples():
+        if r.start == 0:
+            found.append([])
+        assert len(found[-1]) == r.start
+        found[-1] += list(r.ids)
+    want = [tokenizer.encode(r.text or "", add_special_tokens=False).ids + [0] for r in docs.collect()]
+    assert sorted(found) == sorted(want)
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(5)
     for _ in range(50):
@@ -164,7 +185,7 @@ def test_short_texts_are_no_copies_of_each_other():
 def test_classifiers_learn_from_labels(docs):
     clean = [t for t in texts(150) if t and len(t) > 60]
     # "grumbold" stands for an insult.
-    toxic = [t.replace(".", f" grumbold{'s' * (i % 2)} x.") for i, t in enumerate(texts(150)[::-1]) if t and len(t) > 60]
+    toxic = [t.replace(".", f" grumbold{'s' * (i % 2)}.") for i, t in enumerate(texts(150)[::-1]) if t and len(t) > 60 and "." in t]
     marks = np.r_[np.zeros(len(clean), int), np.ones(len(toxic), int)]
     field = toxicity.train(labelled.Sample(clean + toxic, marks, np.ones(len(marks))))
     rows = toxicity.tag_toxic(docs, field).collect()

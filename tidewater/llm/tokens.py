@@ -33,6 +33,14 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
+def is_even(text: str) -> bool:
+    """Whether a text can be cut at its spaces and line ends. Printable texts, nearly all, need no expression."""
+    line = text.replace("\n", " ")
+    if "  " in line or line[:1] == " " or line[-1:] == " " or "<|" in line:
+        return False
+    return line.isprintable() or not UNEVEN.search(text)
+
+
 class Pieces(dict):
     """Ids of pieces of text as little-endian 32-bit numbers, made when first asked for."""
 
@@ -80,7 +88,8 @@ class Encoder:
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, END_ID last."""
         end = array("I", [END_ID]).tobytes()
-        alone = iter(encode_whole(self.tokenizer, [t for t in texts if UNEVEN.search(t)]))
+        even = [is_even(t) for t in texts]
+        alone = iter(encode_whole(self.tokenizer, [t for t, e in zip(texts, even) if not e]))
         known = known_pieces(self.path, self.run).__getitem__
-        return [np.frombuffer((next(alone) if UNEVEN.search(t) else b"".join(
-            map(known, t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))) + end, dtype="<u4") for t in texts]
+        return [np.frombuffer((b"".join(map(known, t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0"))) if e else next(alone)) + end,
+                              dtype="<u4") for t, e in zip(texts, even)]
