@@ -32,14 +32,14 @@ BLOCK_SCHEMA = ("shard int, first_token long, doc_ids array<long>, lengths array
 
 def pack_words(ids: np.ndarray) -> tuple[bytes, bytes]:
     """Code ids as 64-bit words, each with the narrowest selector that its next ids allow."""
-    values = np.minimum(ids, ESCAPE).astype(np.uint64)
+    values = np.minimum(ids, ESCAPE).astype(np.uint32)
     n, room = len(values), max(COUNTS)
-    padded = np.concatenate([values, np.zeros(room, np.uint64)])
+    padded = np.concatenate([values, np.zeros(room, np.uint32)])
     choice = np.full(n, len(WIDTHS) - 1, dtype=np.uint8)
     for s in range(len(WIDTHS) - 2, -1, -1):
         wide = np.concatenate([[0], np.cumsum(padded >= 1 << WIDTHS[s], dtype=np.int32)])
         choice[wide[COUNTS[s]:COUNTS[s] + n] == wide[:n]] = s
-    jump = np.array(COUNTS)[choice].tolist()
+    jump = np.array(COUNTS, np.uint8)[choice].tobytes()
     starts, at = [], 0
     while at < n:
         starts.append(at)
@@ -50,7 +50,7 @@ def pack_words(ids: np.ndarray) -> tuple[bytes, bytes]:
     for s, (width, count) in enumerate(zip(WIDTHS, COUNTS)):
         own = np.flatnonzero(picked == s)
         for k in range(count):
-            words[own] |= padded[starts[own] + k] << np.uint64(k * width)
+            words[own] |= padded[starts[own] + k].astype(np.uint64) << np.uint64(k * width)
     return words.astype("<u8").tobytes(), ids[ids >= ESCAPE].astype("<u4").tobytes()
 
 

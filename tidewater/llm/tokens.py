@@ -53,7 +53,10 @@ class Pieces(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         if piece.isalpha() or piece[:1] == " " and piece[1:].isalpha():  # one token of the split pattern
-            spelt = piece.encode("utf-8").decode("latin-1").translate(ALPHABET)
+            if piece.isascii():  # only its space is spelt otherwise
+                spelt = piece.replace(" ", chr(ALPHABET[32]))
+            else:
+                spelt = piece.encode("utf-8").decode("latin-1").translate(ALPHABET)
             ids = array("I", [t.id for t in self.merge(spelt)]).tobytes()
         elif m := WORD_AND_MARK.fullmatch(piece):
             ids = self[m[1]] + self[m[2]]
