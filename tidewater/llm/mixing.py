@@ -17,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 PASSES = 2  # times a document may be served
 BUDGET = 1.5  # words to serve, as a multiple of all words
 WEIGHTS = (3, 1, 2)  # of the sources in order of their names, repeating
+MADE = ("size", "source_size", "target", "taken", "finish")  # columns that serving adds
 GROUPS = 1024  # parts of a source's shuffled order, so that a large source is spread over many tasks
 
 
@@ -57,8 +58,7 @@ def serve(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: s
     The last copy of a source is taken as far as its target reaches. Null sources form one source; null and empty texts
     have size 0 and give nothing. Equal rows are served one after the other. Columns with these names are replaced.
     """
-    made = ("size", "source_size", "target", "taken", "finish")
-    kept = [c for c in docs.columns if c.lower() not in made]
+    kept = [c for c in docs.columns if c.lower() not in MADE]
     sized = docs.select(*[F.col(f"`{c}`") for c in kept], word_count(text).alias("size"),
                         F.xxhash64(F.lit("order"), F.col(doc_id).cast("string"), text).alias("_order"))
     sized = sized.withColumn("_group", F.pmod(F.shiftrightunsigned("_order", 40), F.lit(GROUPS)))
@@ -82,13 +82,14 @@ def serve(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: s
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **shares) -> DataFrame:
     """The mixed corpus: a row of ``docs`` for each copy served, ordered by virtual finish time and cut at the budget.
 
-    A copy that the budget cuts is left whole, so that no text ends in the middle.
+    A copy that the budget cuts is left whole, so that no text ends in the middle. All columns of ``docs`` keep their values.
     """
-    served = serve(docs, doc_id, text, source, **shares).filter("taken > 0")
+    own = {c: f"_own_{i}" if c.lower() in MADE else c for i, c in enumerate(docs.columns)}
+    served = serve(docs.withColumnsRenamed(own), *(own.get(c, c) for c in (doc_id, text, source)), **shares).filter("taken > 0")
     copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
     rows = served.withColumn("_copy", F.explode(copies))
     finish = F.col("finish") + (F.col("_copy") - 1) * F.col("source_size") / F.col("target")
-    return rows.orderBy(finish, doc_id).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.orderBy(finish, own.get(doc_id, doc_id)).select(*[F.col(f"`{o}`").alias(c) for c, o in own.items()])
 
 
 def mixed_sources(spark, base: str) -> DataFrame:
