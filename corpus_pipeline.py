@@ -17,10 +17,11 @@ TOXIC = 0.3  # score from which a document is dropped
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents whose toxicity stays below TOXIC."""
+    """Documents whose toxicity stays below TOXIC, with all their columns; null and empty texts stay."""
     field = toxicity.train_from(docs, read_table(spark, base, "labels"))
-    scored = toxicity.tag_toxic(docs.withColumn("_text", F.col("text")), field, "_text")
-    return scored.filter(F.col("score") < TOXIC).select(*docs.columns)
+    # Inside a struct no column of the documents can clash with those of the scores.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col("text").alias("text"))
+    return toxicity.tag_toxic(whole, field).filter(F.col("score") < TOXIC).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
