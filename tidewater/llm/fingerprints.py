@@ -4,7 +4,7 @@ Each paragraph stands for a wide vector of small numbers drawn from its hash, an
 has several. A fingerprint is the sum of all these vectors, each number modulo a power of two. The order of paragraphs does
 not matter, and a paragraph can be added or taken away without the rest of the text. The vectors of different pieces are
 nearly at right angles, so the cosine of two fingerprints tells how much two texts share, also when an edit leaves no
-paragraph whole. An edit that leaves no sentence whole either leaves nothing to share.
+paragraph whole. An edit that leaves no sentence whole either leaves nothing to share. Blank lines are no paragraphs.
 """
 
 from __future__ import annotations
@@ -17,19 +17,20 @@ from tidewater.sources.tables import read_table
 
 LANES = 128
 MODULUS = 1 << 24  # of each number
-BLOCKS = 2000  # ranges of ids in which neighbours are looked up
+BLOCKS, BLOCK_ROWS = 2000, 50_000  # least number of id ranges in which neighbours are looked up, most rows in one, about
 SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])"
 
 
 def text_lanes(text: Column) -> Column:
-    """The fingerprint of a text as an array of numbers; its lines are its paragraphs, null counts as empty."""
+    """The fingerprint of a text as an array of numbers; its lines are its paragraphs. Null, empty and blank texts have no
+    paragraph, so all their numbers are 0."""
     def pieces(paragraph: Column) -> Column:
         sentences = F.filter(F.split(paragraph, SENTENCE_END, -1), lambda s: s != "")
         # One pass of transform binds the sentences, so they are split once.
         inner = F.transform(F.array(sentences), lambda s: F.when(F.size(s) > 1, s).otherwise(F.array().cast("array<string>")))
         return F.concat(F.array(paragraph), F.element_at(inner, 1))
 
-    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: p.rlike(r"\S"))
     digests = F.transform(F.flatten(F.transform(paragraphs, pieces)), lambda p: F.sha2(p, 256))
 
     def lane(digests: Column) -> Column:
@@ -78,7 +79,8 @@ def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id") -> Da
     """
     lowest = -float(1 << 63)
     placed = docs.withColumn("_place", F.coalesce(F.col(doc_id).cast("double"), F.lit(lowest)))
-    cuts = placed.select("_place").approxQuantile("_place", [i / BLOCKS for i in range(1, BLOCKS)], 1 / (4 * BLOCKS))
+    blocks = max(BLOCKS, docs.count() // BLOCK_ROWS)
+    cuts = placed.select("_place").approxQuantile("_place", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks))
     splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
     if len(splits) > 2:
         placed = Bucketizer(splits=splits, inputCol="_place", outputCol="_block").transform(placed)
@@ -87,7 +89,7 @@ def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id") -> Da
     every = Window.partitionBy(F.lit(0)).orderBy("_block")
     heads = (placed.groupBy("_block").agg(F.max("_place").alias("_head"))
              .withColumn("_before", F.coalesce(F.lead("_block").over(every), F.first("_block").over(every))))
-    # At most BLOCKS rows.
+    # One row for each range.
     joined = placed.join(F.broadcast(heads), "_block")
     borrowed = F.when(F.col("_place") == F.col("_head"), F.array(F.struct(F.lit(1).alias("late"), F.col("_before").alias("block"))))
     homes = F.concat(F.array(F.struct(F.lit(0).alias("late"), F.col("_block").alias("block"))), F.coalesce(borrowed, F.array()))
