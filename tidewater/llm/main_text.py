@@ -1,8 +1,9 @@
 """The main text of web pages by two passes over their blocks.
 
 The first pass decides clear cases: blocks in menus, footers, forms and the like are left out, and outside the article also
-those made mostly of links; long blocks with the usual share of stop words are text. The second pass gives every other block, mostly a short one, the
-label of the nearest decided block in the same part of the page.
+those made mostly of links; long blocks are text, and shorter ones if they have the usual share of stop words. The second pass
+gives every other block, mostly a short one, the label of the nearest decided block in the same part of the page. On a page
+without any decided block, as in a language whose stop words are not known, whole sentences are text.
 """
 
 from __future__ import annotations
@@ -42,7 +43,9 @@ STOP_WORDS = frozenset("""a and as at be by for from in is it of on or that the
 das dem den der des die ein eine ist mit nicht sich und von zu
 au aux avec dans de des du en est et la le les par pas pour que qui sur un une
 al con del el es las lo los no por se una y""".split())
-LONG, SHORT = 140, 40  # characters
+LONG, SHORT = 140, 40  # letters; a Chinese or Japanese character says as much as three
+DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
+SENTENCE = re.compile(r"[.!?…。！？।؟][\"'»”’)」』]*$")
 STOP_SHARE, LINK_SHARE = 0.1, 0.5
 
 
@@ -123,6 +126,11 @@ def settle_marks(blocks: list[Block]) -> list[Block]:
     return [b._replace(beside=b.beside or b.marks > free) for b in blocks]
 
 
+def length(text: str) -> int:
+    """Length in letters."""
+    return len(text) if text.isascii() else len(text) + 2 * len(DENSE.findall(text))
+
+
 def decide(block: Block, in_story: bool, in_article: bool = False) -> bool | None:
     """Whether a block is text, or None if it cannot be told by itself. ``in_story``: the page has an article or main
     element; ``in_article``: it has an article element, so the rest of main is not the article."""
@@ -131,13 +139,14 @@ def decide(block: Block, in_story: bool, in_article: bool = False) -> bool | Non
         return False
     if block.linked > LINK_SHARE * size:  # in the article a linked heading or a list of references
         return None if block.article or block.story and not in_article else False
+    size = length(block.text)
     if size < SHORT:
         return None
+    if size >= LONG:
+        return True
     words = [w.strip(".,;:!?\"'()%#*$&|").lower() for w in block.text.split()]
     share = sum(w in STOP_WORDS for w in words) / len(words)
-    if share >= STOP_SHARE or size >= LONG and block.story:
-        return True
-    return None
+    return True if share >= STOP_SHARE else None
 
 
 def main_text(page: str) -> str:
@@ -146,6 +155,8 @@ def main_text(page: str) -> str:
     in_story = any(b.story and not b.beside for b in blocks)
     in_article = any(b.article and not b.beside for b in blocks)
     first = [decide(b, in_story, in_article) for b in blocks]
+    if not in_story and True not in first:
+        first = [True if d is None and length(b.text) >= SHORT and SENTENCE.search(b.text) else d for b, d in zip(blocks, first)]
     kept = []
     near: list[list[tuple[int, bool] | None]] = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
