@@ -22,6 +22,7 @@ WIDTH, HOP = 8, 2  # bytes under a filter, bytes between its positions
 HALF = 128  # a chunk is two neighbouring halves
 FILTERS = 32
 PER_CLASS = 600  # labelled texts of each class used for training
+RUN = 2048  # halves answered at a time, which bounds the memory that a long text takes
 # A byte is its eight bits as -1 and 1; padding, entry 256, is all zeros.
 BITS = np.vstack([((np.arange(256)[:, None] >> np.arange(8)) & 1) * 2 - 1, np.zeros((1, 8))]).astype(np.float32)
 
@@ -54,6 +55,13 @@ def answers(net: Network, buffer: np.ndarray) -> np.ndarray:
     return out.reshape(-1, HALF // HOP, FILTERS)
 
 
+def largest_answers(net: Network, buffer: np.ndarray) -> np.ndarray:
+    """Each filter's largest answer in every half, (halves, FILTERS)."""
+    count = (len(buffer) - WIDTH) // HALF
+    return np.concatenate([answers(net, buffer[at * HALF:min(at + RUN, count) * HALF + WIDTH]).max(axis=1)
+                           for at in range(0, count, RUN)])
+
+
 def chunk_maxima(best: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Largest answer in each chunk, and whether it lies in the chunk's second half. Every half opens a chunk;
     the last half of a text is a chunk by itself."""
@@ -68,7 +76,7 @@ def document_means(pooled: np.ndarray, halves: np.ndarray) -> np.ndarray:
 
 def probabilities(net: Network, texts: list[str]) -> np.ndarray:
     buffer, halves = lay_out([t.encode("utf-8", "replace") for t in texts])
-    pooled, _ = chunk_maxima(answers(net, buffer).max(axis=1), halves)
+    pooled, _ = chunk_maxima(largest_answers(net, buffer), halves)
     features = document_means(np.maximum(pooled + net.shifts, 0), halves)
     return 1 / (1 + np.exp(-(features @ net.weights + net.intercept).astype(np.float64)))
 
