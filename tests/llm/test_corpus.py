@@ -1,15 +1,17 @@
 """Corpus operators against plain versions on small invented rows, with nulls, empty texts, repeats and clashing columns."""
 
+import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tidewater.llm import (credential_scan, exact_copies, fingerprints, labelled, main_text, mixing, packing, quality, similar_texts,
-                           token_files, toxicity)
+from tidewater.llm import (credential_scan, exact_copies, fingerprints, labelled, main_text, marking, mixing, packing, quality,
+                           similar_texts, token_files, toxicity)
 from tidewater.llm.tokens import Encoder, vocabulary_path
 from tidewater.session import work_path
 
@@ -91,6 +93,8 @@ def test_exact_copies(docs):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", r.text or ""), []).append(r.doc_id)
     sizes = sorted(len(g) for g in groups.values() for _ in g)
     assert sorted(r.group_size for r in rows) == sizes and sum(r.kept for r in rows) == len(groups)
+    first = {hashlib.sha256(t.encode()).hexdigest(): min((i for i in g if i is not None), default=None) for t, g in groups.items()}
+    assert {(r.text_sha256, r.keep_id) for r in rows} == set(first.items())
     kept = exact_copies.drop_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(min(i for i in g if i is not None) for g in groups.values())
@@ -101,17 +105,22 @@ def test_golomb_round_trip():
     assert (exact_copies.golomb_decode(*exact_copies.golomb_encode(values)) == values).all()
 
 
-def test_similar_texts_match_all_pairs(docs):
+@pytest.mark.parametrize("width, percent", [(5, 80), (4, 85)])
+def test_similar_texts_match_all_pairs(docs, width, percent):
     rows = [r for r in docs.collect()]
 
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
+        return {tuple(w[i:i + width]) for i in range(len(w) - width + 1)} or ({tuple(w)} if w else set())
 
     sets = [shingles(r.text) for r in rows]
-    links = [sum(i != j and bool(a) and 100 * len(a & b) >= 80 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
-    found = similar_texts.link_similar(docs).collect()
-    assert sorted((str(r.doc_id), len(s), n) for r, s, n in zip(rows, sets, links)) == sorted((str(r.doc_id), r.n_shingles, r.n_links) for r in found)
+    links = [[j for j, b in enumerate(sets) if a and 100 * len(a & b) >= percent * len(a | b)] for a in sets]
+    first = [r.doc_id for r in rows]
+    for _ in rows:  # the smallest id spreads along the links
+        first = [min((first[j] for j in [i, *own] if first[j] is not None), default=None) for i, own in enumerate(links)]
+    want = [(str(r.doc_id), len(s), str(c), max(len(n) - 1, 0)) for r, s, c, n in zip(rows, sets, first, links)]
+    found = similar_texts.link_similar(docs, width, percent).collect()
+    assert sorted(want) == sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.n_links) for r in found)
 
 
 def test_fingerprints_add_up(spark):
@@ -131,6 +140,58 @@ def test_fingerprints_share_sentences_of_edited_lines(spark):
     assert row.near_edited > 0.3 > row.near_next
 
 
+def test_blank_lines_are_nothing_in_common(spark):
+    rng = random.Random(4)
+    one, other = ["\n\n".join("".join(rng.choices("abcdef ", k=60)) for _ in range(10)) for _ in range(2)]
+    df = spark.createDataFrame([(3, one), (2, other), (1, other.replace("\n\n", "\n \r\n"))], "doc_id long, text string")
+    near = {r.doc_id: r.near_next for r in fingerprints.compare_edited(df).collect()}
+    assert near[3] < 0.4 and near[2] == 1
+
+
+def test_bitmap_of_ids_grows_with_them(spark, monkeypatch):
+    assert marking.bitmap_words(0) == marking.LEAST < marking.bitmap_words(10**6) < marking.bitmap_words(10**7) == marking.MOST
+    assert marking.bitmap_words(10**9) is None
+    docs = spark.createDataFrame([(i, "mine") for i in [*range(3000), None]], "doc_id long, id string")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 3000, 10), 0, None]], "id long")
+    for least, most, others in ((1 << 10, 1 << 10, 500), (1, 1, 0)):  # a small bitmap, and ids that do not fit into one
+        monkeypatch.setattr(marking, "LEAST", least)
+        monkeypatch.setattr(marking, "MOST", most)
+        rows = marking.mark_ids(docs, ids, "doc_id")
+        found = rows.collect()
+        marked = {r.doc_id for r in found if r._marked}
+        assert len(found) == 3001 and set(rows.columns) == {"doc_id", "id", "_marked"}
+        assert marked >= {*range(0, 3000, 10), None} and len(marked) <= 301 + others
+
+
+def test_a_long_text_takes_little_memory():
+    rng = np.random.default_rng(3)
+    net = quality.Network(rng.normal(0, 0.2, (64, 32)).astype(np.float32), np.zeros(32, np.float32), rng.normal(0, 1, 32).astype(np.float32),
+                          np.zeros(1, np.float32))
+    text = "Some words, and then again some others. " * 500_000
+    tracemalloc.start()
+    score = quality.probabilities(net, [text])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(text)
+    assert abs(score - quality.probabilities(net, [text[:400_000]])[0]) < 0.01
+
+
+def test_credentials_are_those_of_plain_matching(spark):
+    # Invented credentials, from pieces in random order.
+    rules = [("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+             ("access", r"AKIA[A-Z0-9]+", 0, 18), ("hex", r"[0-9a-f]+", 0, 16)]
+    rng = random.Random(6)
+    parts = ["password", "PassWd", "api_key", "ApiKey", "token", "\u017fecret", "to\u212aen", '"', "'", " ", ":", "=", " = ", "abcdefghijkl", "/+_.-=",
+             "AKIA", "A1B2C3D4E5F6G7", "0a1b2c3d", "deadbeef", "\n", "é", "\U0001f600", "-"]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 40)))) for i in range(600)]
+    found = credential_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), credential_scan.BASE_RULES).collect()
+    want = {i: sorted((m.start(), k, m.end()) for k, (_, p, g, least) in enumerate(rules) for m in re.finditer(p, t) if len(m[g]) >= least)
+            for i, t in rows}
+    want = {i: [(a, rules[k][0], b) for a, k, b in spans] for i, spans in want.items()}
+    assert sum(map(len, want.values())) > 200
+    assert {r.doc_id: [(s.start, s.kind, s.end) for s in r.spans] for r in found} == want
+
+
 def test_credentials_are_found_in_place(spark):
     # Invented credentials.
     text = "é password: abcdefghijkl, token=short AKIA" + "Z" * 14 + " " + "0a" * 8
@@ -154,6 +215,15 @@ def test_main_text_leaves_out_the_rest():
     assert main_text.main_text("") == ""
 
 
+def test_pages_without_an_article_element_in_other_languages():
+    menu = "<div><a href=x>Start</a> <a href=y>O nas</a></div>"
+    long = "Kot siedzi na macie od samego rana i wcale nie chce zejść, choć wszyscy go o to proszą, bo pogoda jest dziś wyjątkowo ładna i ciepła."
+    for text in (f"{long}\nPotem poszedł spać.", "Kot siedzi na macie od samego rana i nie chce zejść.\nPotem poszedł spać.",
+                 "猫从早上起就坐在垫子上，虽然大家都请它下来，但它完全不想离开，因为今天的天气特别好。\n后来它睡着了。"):
+        page = f"<html><body>{menu}<div>{''.join(f'<p>{t}</p>' for t in text.split(chr(10)))}</div></body></html>"
+        assert main_text.main_text(page) == text
+
+
 def test_names_around_an_article_do_not_hide_it():
     text = "The cat is on the mat, and it is one of the cats that we know by name."
     remark = "<div id=comments><article class=comment><p>This is the best of all the posts that I have seen.</article></div>"

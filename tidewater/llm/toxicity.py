@@ -109,18 +109,22 @@ def toxic_stems(sample: Sample, ratio: float = 20.0, chance: float = 0.05) -> se
             if n / sizes[1] >= ratio * (seen[0][f] + 0.25) / sizes[0] and surprise(n, seen[0][f]) >= needed}
 
 
-def train(sample: Sample, rounds: int = 30, rate: float = 0.5) -> Field:
-    """Fit by gradient ascent on the tokens' labels. Without a toxic stem, no token counts as toxic."""
+def train(sample: Sample, rounds: int = 30, rate: float = 0.5, plain: int = 10) -> Field:
+    """Fit by gradient ascent on the tokens' labels. Without a toxic stem, no token counts as toxic.
+
+    All sentences with such a stem are learnt from, and one in ``plain`` of the many others, which only tell how rare toxic
+    words are.
+    """
     stems = toxic_stems(sample)
     if not stems:
         return Field({}, -8.0, np.zeros((2, 2)))
-    # Every sentence with such a stem, which is no toxic token in a clean text, and one in ten of the others.
+    # In a clean text such a stem is no toxic token.
     chains, tags = [], []
     for text, mark in zip(sample.texts, sample.marks):
         for k, line in enumerate(re.split(r"[.!?\n]", text)):
             found = [features(w) for w in re.findall(r"\w+", line)]
             marks = [any(f in stems for f in fs) for fs in found]
-            if found and (any(marks) or k % 10 == 0):
+            if found and (any(marks) or k % plain == 0):
                 chains.append(found)
                 tags.append([m and mark == 1 for m in marks])
     names = sorted(stems)
