@@ -185,7 +185,7 @@ def test_credentials_are_those_of_plain_matching(spark):
              "AKIA", "A1B2C3D4E5F6G7", "0a1b2c3d", "deadbeef", "\n", "é", "\U0001f600", "-"]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 40)))) for i in range(600)]
     found = credential_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), credential_scan.BASE_RULES).collect()
-    want = {i: sorted((m.start(), k, m.end()) for k, (_, p, g, least) in enumerate(rules) for m in re.finditer(p, t) if len(m[g]) >= least)
+    want = {i: sorted((m.start(), k, m.end()) for k, (_, p, g, least) in enumerate(rules) for m in re.finditer(p, t, re.A) if len(m[g]) >= least)
             for i, t in rows}
     want = {i: [(a, rules[k][0], b) for a, k, b in spans] for i, spans in want.items()}
     assert sum(map(len, want.values())) > 200
