@@ -123,6 +123,19 @@ def test_similar_texts_match_all_pairs(docs, width, percent):
     assert sorted(want) == sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.n_links) for r in found)
 
 
+def test_common_phrases_make_no_candidates(spark, monkeypatch):
+    # Made-up texts of six phrases each. Every phrase is in 23 texts, but no two texts share more than one. The last is an edited copy.
+    rng = random.Random(5)
+    phrases = [[" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(23)] for _ in range(6)]
+    rows = [(23 * a + b, " ".join(p[(a * c + b) % 23] for c, p in enumerate(phrases))) for a in range(23) for b in range(23)]
+    rows.append((529, rows[7][1] + " and more"))
+    frames, write = {}, similar_texts.materialize
+    monkeypatch.setattr(similar_texts, "materialize", lambda df, name: frames.setdefault(name, write(df, name)))
+    found = similar_texts.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id for r in found if r.n_links} == {7, 529}
+    assert frames["shingle-families"].count() < 20
+
+
 def test_fingerprints_add_up(spark):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([("a\nb", "b\na", "a", "b", None)], "ab string, ba string, a string, b string, none string")

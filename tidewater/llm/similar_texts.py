@@ -1,11 +1,15 @@
-"""Documents whose shingle sets are similar, by adaptive multi-match prefixes.
+"""Documents whose shingle sets are similar, by shared passages of their sets.
 
-All shingles have one order, rare ones first. If two sets are similar enough, their first shingles overlap: with the
-beginning of each set made long enough for ``m`` matches, similar sets share at least ``m`` shingles there. Every document
-picks its own ``m``: a longer beginning costs more lookups but leaves fewer candidates, and common shingles make the
-difference. A pair must share the smaller of its two numbers.
+The hashed shingles of a set are cut into passages by their value. Similar sets differ in so few shingles that some
+passages are the same in both, so each set is looked up by as many passages as can differ, and MATCHED more. Those with the
+most shingles are taken: common phrases alone do not make two texts candidates, however large the corpus is.
 
-Candidates are then compared in full. Equal sets count as one from the start. A shingle that many beginnings share links
+Sets that are too small for passages are looked up by single shingles. These have one order, rare ones first. If two sets
+are similar enough, their first shingles overlap: with the beginning of each set made long enough for ``m`` matches, similar
+sets share at least ``m`` shingles there. Every document picks its own ``m``: a longer beginning costs more lookups but
+leaves fewer candidates. A pair must share the smaller of its two numbers.
+
+Candidates are then compared in full. Equal sets count as one from the start. A key that many sets are looked up by links
 them in a chain instead of pairing them all, which puts them into one family; each family's sets are counted against each
 other in place, and only one link for each set leaves the task. So no list of all pairs is ever made, and no link
 is missed.
@@ -22,15 +26,19 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.batches import text_slices, texts_of
 from tidewater.llm.marking import mark_ids
-from tidewater.llm.shingles import set_number, shingle_sets
+from tidewater.llm.shingles import BASE, mixed, set_number, shingle_sets
 from tidewater.operators.graph import connected_components
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 CELLS, CELL_BLOCK = 1 << 21, 1 << 15  # counters of the shingle statistics; the driver holds 8 MB of them
 MATCHES = (1, 2, 3, 4, 6, 8)  # shared shingles that a document may ask for
+MATCHED = 3  # passages that two similar sets share at least
+CUT_FROM = 75  # percentage from which passages hold enough shingles
+BOUNDS = np.array([64 * 3 ** k // 2 ** k for k in range(48)])  # set sizes at which the number of passages changes
+SET = np.dtype([("node", "<i8"), ("size", "<u4"), ("matches", "u1")])
 PAIRED = 16  # longest list of documents whose pairs are written out
-BUCKET = 2_000_000  # shingles looked up in one task, about
+BUCKET = 2_000_000  # keys looked up in one task, about
 FAMILY = 2_000_000  # shingles of documents compared in one task, about
 SLICE = 4 << 20
 
@@ -89,9 +97,43 @@ def beginning(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: i
     return shingles[order[:spare + best]], best
 
 
-def prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
-    """The beginnings of all sets, dealt to buckets by shingle. A row holds what one slice of documents sends to one bucket:
-    its sets (node, size, matches) and for each shingle the place of its set among them."""
+def most_different(n, percent: int):
+    """How many shingles at most are in only one of two similar sets, the smaller one having ``n``."""
+    return (100 - percent) * (n + 100 * n // percent) // (100 + percent)
+
+
+def passages(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the passages that sets are looked up by, and the place of each one's set in the list.
+
+    Sets between two BOUNDS are cut alike. One that may be similar to sets beyond the next bound is also cut as they are. Empty
+    passages do not count. There are a quarter more than needed, so hardly any set fills too few, and one that does is only
+    missed if every passage differs.
+    """
+    size = np.array([len(s) for s in sets], dtype=np.int64)
+    level = np.searchsorted(BOUNDS, size, side="right")
+    own, above = np.flatnonzero(level > 0), np.flatnonzero(100 * size >= percent * BOUNDS[level])
+    owner, level = np.r_[own, above], np.r_[level[own], level[above] + 1]
+    if not len(owner):
+        return np.zeros(0, np.uint64), owner
+    n = size[owner]
+    ends = np.cumsum(n)
+    run = np.repeat(np.arange(len(owner)), n)
+    shingles = np.concatenate([sets[i] for i in owner])
+    widest = most_different(BOUNDS[level] - 1, percent)
+    cuts = (widest + widest // 4 + 8 + MATCHED).astype(np.uint64)
+    part = ((shingles >> np.uint64(32)) * cuts[run]) >> np.uint64(32)  # ascending, as the shingles of a set are
+    starts = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (run[1:] != run[:-1])])
+    first = np.searchsorted(starts, ends - n)
+    run, part = run[starts], part[starts]
+    keys = mixed(np.add.reduceat(mixed(shingles + BASE), starts) + mixed(part * BASE + level[run].astype(np.uint64)))
+    longest = np.lexsort((-np.diff(np.r_[starts, len(shingles)]), run))
+    used = longest[np.arange(len(starts)) - first[run] < most_different(n, percent)[run] + MATCHED]
+    return keys[used], owner[run[used]]
+
+
+def lookups(docs: DataFrame, counts: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
+    """The keys of all sets, dealt to buckets. A row holds what one slice of documents sends to one bucket: its sets and for
+    each key the place of its set among them."""
     usual = float(counts.mean())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +142,17 @@ def prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int, buck
                 sets = {set_number(s): s for s in shingle_sets(texts_of(part, "text"), width) if len(s)}
                 if not sets:
                     continue
-                first = [beginning(s, counts, usual, percent) for s in sets.values()]
-                shingles = np.concatenate([f for f, _ in first])
-                owner = np.repeat(np.arange(len(first), dtype=np.uint32), [len(f) for f, _ in first])
-                table = np.array([(k, len(s), m) for (k, s), (_, m) in zip(sets.items(), first)], dtype="<i8")
-                bucket = ((shingles >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                table = np.array([(k, len(s), MATCHED) for k, s in sets.items()], dtype=SET)
+                found, owners = ([a] for a in passages(list(sets.values()), percent)) if percent >= CUT_FROM else ([], [])
+                for i, s in enumerate(sets.values()):
+                    if percent < CUT_FROM or len(s) < BOUNDS[0]:
+                        first, matches = beginning(s, counts, usual, percent)
+                        found.append(first)
+                        owners.append(np.full(len(first), i))
+                        # A set that is looked up both ways must find its similar ones by either.
+                        table["matches"][i] = min(matches, MATCHED) if 100 * len(s) >= percent * BOUNDS[0] and percent >= CUT_FROM else matches
+                keys, owner = np.concatenate(found), np.concatenate(owners)
+                bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 rows = []
@@ -112,10 +160,10 @@ def prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int, buck
                     if hi > lo:
                         own = order[lo:hi]
                         used, place = np.unique(owner[own], return_inverse=True)
-                        rows.append((b, shingles[own].astype(np.uint32).tobytes(), place.astype(np.uint32).tobytes(), table[used].tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "shingles", "places", "sets"])
+                        rows.append((b, keys[own].astype(np.uint32).tobytes(), place.astype(np.uint32).tobytes(), table[used].tobytes()))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "keys", "places", "sets"])
 
-    return docs.mapInArrow(run, "bucket long, shingles binary, places binary, sets binary")
+    return docs.mapInArrow(run, "bucket long, keys binary, places binary, sets binary")
 
 
 def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -131,23 +179,23 @@ def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 
 def relatives(messages: pa.Table, percent: int) -> pa.Table:
-    """Pairs of sets (a, b) with the number of shingles they share in a bucket and the number they need.
+    """Pairs of sets (a, b) with the number of keys they share in a bucket and the number they need.
 
     Lists of more than PAIRED sets are chained in order of size instead, broken where sizes are too far apart. What hangs
     together by such chains is returned as links to its smallest member, which need nothing more.
     """
-    tables = [np.frombuffer(t, "<i8").reshape(-1, 3) for t in messages.column("sets").to_pylist()]
+    tables = [np.frombuffer(t, SET) for t in messages.column("sets").to_pylist()]
     offsets = np.cumsum([0, *map(len, tables)])
     sets = np.concatenate(tables)
-    shingles = np.concatenate([np.frombuffer(s, np.uint32) for s in messages.column("shingles").to_pylist()])
+    keys = np.concatenate([np.frombuffer(k, np.uint32) for k in messages.column("keys").to_pylist()])
     places = np.concatenate([np.frombuffer(p, np.uint32) + np.int64(o) for p, o in zip(messages.column("places").to_pylist(), offsets)])
-    nodes, first, same = np.unique(sets[:, 0], return_index=True, return_inverse=True)
-    size, matches = sets[first, 1], sets[first, 2]
-    # One entry for each shingle and set, by shingle and then size.
+    nodes, first, same = np.unique(sets["node"], return_index=True, return_inverse=True)
+    size, matches = sets["size"][first].astype(np.int64), sets["matches"][first].astype(np.int64)
+    # One entry for each key and set, by key and then size.
     by_size = np.argsort(size, kind="stable")
     rank = np.empty_like(by_size)
     rank[by_size] = np.arange(len(by_size))
-    entries = np.unique(shingles.astype(np.uint64) << np.uint64(32) | rank[same[places]].astype(np.uint64))
+    entries = np.unique(keys.astype(np.uint64) << np.uint64(32) | rank[same[places]].astype(np.uint64))
     token, node = entries >> np.uint64(32), by_size[(entries & np.uint64(0xFFFFFFFF)).astype(np.int64)]
     starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
     length = np.repeat(np.diff(np.r_[starts, len(token)]), np.diff(np.r_[starts, len(token)]))
@@ -226,8 +274,8 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
     rows = survey(own, width)
     members = rows.filter("block is null").select("id", "node", "n")
     total = members.agg(F.sum("n")).first()[0] or 0
-    buckets = 1 + total * (110 - percent) // 100 // BUCKET
-    sent = prefixes(own, shingle_counts(rows), width, percent, buckets)
+    buckets = 1 + total * (100 - percent) * 17 // 1000 // BUCKET
+    sent = lookups(own, shingle_counts(rows), width, percent, buckets)
     pairs = (sent.groupBy("bucket").applyInArrow(lambda t: relatives(t, percent), "a long, b long, shared long, needed long")
              .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed")).filter("shared >= needed"))
     families = connected_components(pairs.select("a", "b"))
