@@ -61,6 +61,19 @@ def test_a_replayed_batch_replaces_its_output(spark):
     assert sorted((r.low, r.high) for r in spark.read.parquet(f"{out}-offsets/0").collect()) == [(2, 3), (5, 10)]
 
 
+def test_long_topics_are_looked_at_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(S, "BLOCK_BITS", 3)
+    whole = spark.createDataFrame([("t", 0, 2, 20), ("t", 0, 30, 30), ("t", 1, 8, 15)], S.LEDGER_SCHEMA)
+    parts = S.split_ranges(whole)
+    assert sorted((r.partition, r.low, r.high) for r in parts.collect()) == [(0, 2, 7), (0, 8, 15), (0, 16, 20), (0, 30, 30), (1, 8, 15)]
+    messages = spark.createDataFrame([(None, b"v", "t", p, i, None) for p in (0, 1) for i in range(32)], S.TOPIC_SCHEMA)
+    new = S.undelivered(messages, parts)
+    assert sorted((r.partition, r.offset) for r in new.collect()) == [
+        *((0, i) for i in range(32) if not 2 <= i <= 20 and i != 30), *((1, i) for i in range(32) if not 8 <= i <= 15)]
+    assert sorted((r.partition, r.low, r.high) for r in S.extend_ledger(parts, new).collect()) == [
+        (p, i, i + 7) for p in (0, 1) for i in range(0, 32, 8)]
+
+
 def test_line_terminators_stay_in_tokens(spark):
     df = spark.createDataFrame([("hello \r",), ("12\r",), ("5\n",), ("12",)], "line string")
     assert [r[0] for r in df.select(tokens_space("line")).collect()][0] == ["hello", "\r"]
