@@ -80,14 +80,19 @@ def key_terms(postings: DataFrame, k: int = 10) -> DataFrame:
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("doc", "rank", "word", "n", "n_files", "weight"))
 
 
+LINES = 100_000  # lines whose words are counted in one task, about
+
+
 def search_results(terms: DataFrame, lines: DataFrame, doc: str = "path", k: int = 10, tokenizer: str = "whitespace") -> DataFrame:
     """For each different ``term`` the ``k`` documents that hold it most often: term, rank, doc, n, n_searches, n_files.
 
+    Whole documents are dealt to tasks of about LINES lines, so the words that a task counts at once do not grow with the table.
     A term that no document holds has one row of rank 0. Words that nobody searched are dropped before they are counted, and
     Spark keeps the best ``k`` of a term in each task, so no list of all documents of a term is built.
     """
     asked = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_searches"))
-    words = lines.select(F.col(doc).alias("doc"), F.explode(tokenize(F.col("line"), tokenizer)).alias("term"))
+    dealt = lines.select(F.col(doc).alias("doc"), "line").repartition(1 + lines.count() // LINES, "doc")
+    words = dealt.select("doc", F.explode(tokenize(F.col("line"), tokenizer)).alias("term"))
     held = words.join(asked, "term", "left_semi").groupBy("term", "doc").agg(F.count(F.lit(1)).alias("n"))
     files = held.groupBy("term").agg(F.count(F.lit(1)).alias("n_files"))
     best = Window.partitionBy("term").orderBy(F.col("n").desc(), "doc")
