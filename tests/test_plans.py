@@ -2,7 +2,7 @@
 no Python runs outside map_partitions."""
 
 from tidewater.operators import text
-from tidewater.plans import cell_jobs, record_jobs, text_jobs
+from tidewater.plans import cell_jobs, probe_jobs, record_jobs, text_jobs
 
 
 def _plan(df) -> str:
@@ -38,3 +38,7 @@ def test_searched_documents_are_dealt_to_more_tasks_as_they_grow(spark, monkeypa
     assert ", 10), REPARTITION_BY_NUM" in _plan(found)
     rows = sorted((r.term, r["rank"], r.doc, r.n, r.n_searches, r.n_files) for r in found.collect())
     assert rows == [*(("a", i + 1, f"f{i:02}", 8 if i < 5 else 6, 2, 30) for i in range(10)), ("none", 0, None, None, 1, 0)]
+
+
+def test_identity_groups_parse_messages_once(spark, base):
+    assert "probe_messages" not in _plan(probe_jobs.mac_identity_groups(spark, base))

@@ -124,9 +124,9 @@ COMBINE_BY_KEY_SQL = f"SELECT dev_no, sum(scan_count)::BIGINT AS total, count(*)
 
 def mac_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     """Connected groups of addresses and the linked ids seen with them."""
-    s = valid_sightings(spark, base)
-    edges = materialize(PR.identity_edges(s), "identity_edges")
-    macs = s.select(F.lower("mac").alias("node")).distinct()
+    s = materialize(PR.identities(valid_sightings(spark, base)), "identities")  # messages are parsed once
+    edges = PR.identity_edges(s)
+    macs = s.select(F.col("mac").alias("node")).distinct()
     groups = connected_components(edges.select(F.col("mac").alias("a"), F.col("node").alias("b")), macs)
     kinds = (macs.select("node", F.lit("mac").alias("kind"))
              .unionByName(edges.select("node", "kind")).distinct())
