@@ -61,6 +61,25 @@ def test_a_replayed_batch_replaces_its_output(spark):
     assert sorted((r.low, r.high) for r in spark.read.parquet(f"{out}-offsets/0").collect()) == [(2, 3), (5, 10)]
 
 
+def test_small_batches_need_no_shuffle(spark):
+    out = work_path(spark, "small-batches")
+    write = S.distinct_message_sink(out, one_task=True)
+
+    def batch(*offsets):
+        return spark.createDataFrame([(None, b"v", "t", 0, i, None) for i in offsets], S.TOPIC_SCHEMA)
+
+    write(batch(5, 6, 6, 9, 7, 8), 0)
+    for _ in range(2):
+        write(batch(7, 10, 2, 2), 1)
+    write(batch(2, 3, 6, 12), 2)
+    assert sorted((r.batch_id, r.offset) for r in spark.read.parquet(out).collect()) == [
+        *((0, i) for i in range(5, 10)), (1, 2), (1, 10), (2, 3), (2, 12)]
+    ledger = spark.read.parquet(f"{out}-offsets/0")
+    assert sorted((r.low, r.high) for r in ledger.collect()) == [(2, 3), (5, 10), (12, 12)]
+    for frame in (S.undelivered(batch(1).coalesce(1), ledger, one_task=True), S.extend_ledger(ledger, batch(1), one_task=True)):
+        assert "Exchange" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_topics_are_looked_at_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(S, "BLOCK_BITS", 3)
     whole = spark.createDataFrame([("t", 0, 2, 20), ("t", 0, 30, 30), ("t", 1, 8, 15)], S.LEDGER_SCHEMA)
