@@ -61,6 +61,21 @@ def test_a_replayed_batch_replaces_its_output(spark):
     assert sorted((r.low, r.high) for r in spark.read.parquet(f"{out}-offsets/0").collect()) == [(2, 3), (5, 10)]
 
 
+def test_state_has_the_partitions_asked_for(spark):
+    folder, out = work_path(spark, "state-lines"), work_path(spark, "state-counts")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(100).selectExpr("timestamp_seconds(id) AS ts", "'words' AS channel", "concat('w', id) AS line").write.parquet(folder)
+    counts, used = S.running_word_counts(S.read_stream(spark, folder, S.LINE_SCHEMA)), []
+
+    def write(batch, batch_id):
+        used.append(batch.select(F.spark_partition_id()).distinct().count())
+        S.batch_folder_sink(out)(batch, batch_id)
+
+    S.run(counts, work_path(spark, "state-ckpt"), sink=write, mode="update", state_partitions=2).awaitTermination()
+    assert used == [2] and spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert S.latest_running_counts(spark, out).count() == 100
+
+
 def test_small_batches_need_no_shuffle(spark):
     out = work_path(spark, "small-batches")
     write = S.distinct_message_sink(out, one_task=True)
