@@ -104,6 +104,8 @@ def test_long_topics_are_looked_at_in_blocks(spark, monkeypatch):
     new = S.undelivered(messages, parts)
     assert sorted((r.partition, r.offset) for r in new.collect()) == [
         *((0, i) for i in range(32) if not 2 <= i <= 20 and i != 30), *((1, i) for i in range(32) if not 8 <= i <= 15)]
+    plan = new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.rindex("Aggregate") < plan.index("REPARTITION_BY_COL")  # messages are dealt out before repeated ones are looked for
     assert sorted((r.partition, r.low, r.high) for r in S.extend_ledger(parts, new).collect()) == [
         (p, i, i + 7) for p in (0, 1) for i in range(0, 32, 8)]
 
