@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidewater.llm import (credential_scan, exact_copies, fingerprints, labelled, main_text, marking, mixing, packing, quality,
-                           similar_texts, token_files, toxicity)
+                           shingles, similar_texts, token_files, toxicity)
 from tidewater.llm.tokens import Encoder, vocabulary_path
 from tidewater.session import work_path
 
@@ -136,6 +136,15 @@ def test_common_phrases_make_no_candidates(spark, monkeypatch):
     assert frames["shingle-families"].count() < 20
 
 
+def test_many_texts_are_hashed_in_little_memory():
+    texts = [" ".join(f"w{i * j % 997}" for j in range(1000)) for i in range(1, 801)]
+    tracemalloc.start()
+    sets = shingles.shingle_sets(texts, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20 and (sets[700] == shingles.shingle_sets(texts[700:701], 4)[0]).all()
+
+
 def test_fingerprints_add_up(spark):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([("a\nb", "b\na", "a", "b", None)], "ab string, ba string, a string, b string, none string")

@@ -9,6 +9,7 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)  # a number for each byte
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLANK = np.isin(np.arange(256), (32, 9, 10, 11, 12, 13))
+AT_ONCE = 1 << 19  # characters hashed at once, about; each takes some fifty bytes meanwhile
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -40,6 +41,12 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` words, ascending. A shorter text has its whole word sequence as the
     only one, and a text without words has none."""
+    runs = np.cumsum([0, *map(len, texts)])[:-1] // AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
+    return [s for lo, hi in zip(edges, edges[1:]) for s in _sets_at_once(texts[lo:hi], width)]
+
+
+def _sets_at_once(texts: list[str], width: int) -> list[np.ndarray]:
     words, edges = word_hashes(texts)
     runs = np.zeros(len(words), dtype=np.uint64)
     for k in range(width):
