@@ -136,6 +136,21 @@ def test_common_phrases_make_no_candidates(spark, monkeypatch):
     assert frames["shingle-families"].count() < 20
 
 
+def test_large_families_are_looked_up_again(spark, monkeypatch):
+    # Made-up texts that share four fifths of their words, which is too little for a link. The last is an edited copy.
+    rng = random.Random(6)
+    common = " ".join(f"c{i}" for i in range(320))
+    rows = [(i, common + "".join(f" w{rng.randrange(10**9)}" for _ in range(80))) for i in range(40)]
+    rows.append((40, rows[7][1] + " and more"))
+    sizes, write = {}, similar_texts.materialize
+    monkeypatch.setattr(similar_texts, "materialize", lambda df, name: sizes.setdefault(name, write(df, name)))
+    monkeypatch.setattr(similar_texts, "FAMILY", 5000)
+    monkeypatch.setattr(similar_texts, "survey", lambda *a, f=similar_texts.survey: (sizes.pop("shingle-survey", None), f(*a))[1])
+    found = similar_texts.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id for r in found if r.n_links} == {7, 40}
+    assert sizes["shingle-families"].count() > 40 // 2 and sizes["shingle-families-split"].count() == 2
+
+
 def test_many_texts_are_hashed_in_little_memory():
     texts = [" ".join(f"w{i * j % 997}" for j in range(1000)) for i in range(1, 801)]
     tracemalloc.start()

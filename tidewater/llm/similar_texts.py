@@ -1,8 +1,8 @@
 """Documents whose shingle sets are similar, by shared passages of their sets.
 
 The hashed shingles of a set are cut into passages by their value. Similar sets differ in so few shingles that some
-passages are the same in both, so each set is looked up by as many passages as can differ, and MATCHED more. Those with the
-most shingles are taken: common phrases alone do not make two texts candidates, however large the corpus is.
+passages are the same in both, so each set is looked up by as many passages as can differ, and MATCHED more. The rarest are
+taken: common phrases alone do not make two texts candidates.
 
 Sets that are too small for passages are looked up by single shingles. These have one order, rare ones first. If two sets
 are similar enough, their first shingles overlap: with the beginning of each set made long enough for ``m`` matches, similar
@@ -13,6 +13,9 @@ Candidates are then compared in full. Equal sets count as one from the start. A
 them in a chain instead of pairing them all, which puts them into one family; each family's sets are counted against each
 other in place, and only one link for each set leaves the task. So no list of all pairs is ever made, and no link
 is missed.
+
+In a large corpus such chains may tie many unlike texts together. Before a family is sent to more than one task, its sets are
+therefore looked up again by single shingles, those first that are rare among the sets of large families.
 """
 
 from __future__ import annotations
@@ -102,8 +105,9 @@ def most_different(n, percent: int):
     return (100 - percent) * (n + 100 * n // percent) // (100 + percent)
 
 
-def passages(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the passages that sets are looked up by, and the place of each one's set in the list.
+def passages(sets: list[np.ndarray], counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the passages that sets are looked up by, and the place of each one's set in the list. A passage is as rare as
+    its rarest shingle.
 
     Sets between two BOUNDS are cut alike. One that may be similar to sets beyond the next bound is also cut as they are. Empty
     passages do not count. There are a quarter more than needed, so hardly any set fills too few, and one that does is only
@@ -126,14 +130,15 @@ def passages(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarr
     first = np.searchsorted(starts, ends - n)
     run, part = run[starts], part[starts]
     keys = mixed(np.add.reduceat(mixed(shingles + BASE), starts) + mixed(part * BASE + level[run].astype(np.uint64)))
-    longest = np.lexsort((-np.diff(np.r_[starts, len(shingles)]), run))
-    used = longest[np.arange(len(starts)) - first[run] < most_different(n, percent)[run] + MATCHED]
+    often = np.minimum.reduceat(counts[(shingles % np.uint64(CELLS)).astype(np.int64)], starts)
+    rarest = np.lexsort((often, run))
+    used = rarest[np.arange(len(starts)) - first[run] < most_different(n, percent)[run] + MATCHED]
     return keys[used], owner[run[used]]
 
 
-def lookups(docs: DataFrame, counts: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
+def lookups(docs: DataFrame, counts: np.ndarray, width: int, percent: int, buckets: int, cut: bool) -> DataFrame:
     """The keys of all sets, dealt to buckets. A row holds what one slice of documents sends to one bucket: its sets and for
-    each key the place of its set among them."""
+    each key the place of its set among them. Without ``cut``, all keys are single shingles."""
     usual = float(counts.mean())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,14 +148,14 @@ def lookups(docs: DataFrame, counts: np.ndarray, width: int, percent: int, bucke
                 if not sets:
                     continue
                 table = np.array([(k, len(s), MATCHED) for k, s in sets.items()], dtype=SET)
-                found, owners = ([a] for a in passages(list(sets.values()), percent)) if percent >= CUT_FROM else ([], [])
+                found, owners = ([a] for a in passages(list(sets.values()), counts, percent)) if cut else ([], [])
                 for i, s in enumerate(sets.values()):
-                    if percent < CUT_FROM or len(s) < BOUNDS[0]:
+                    if not cut or len(s) < BOUNDS[0]:
                         first, matches = beginning(s, counts, usual, percent)
                         found.append(first)
                         owners.append(np.full(len(first), i))
                         # A set that is looked up both ways must find its similar ones by either.
-                        table["matches"][i] = min(matches, MATCHED) if 100 * len(s) >= percent * BOUNDS[0] and percent >= CUT_FROM else matches
+                        table["matches"][i] = min(matches, MATCHED) if cut and 100 * len(s) >= percent * BOUNDS[0] else matches
                 keys, owner = np.concatenate(found), np.concatenate(owners)
                 bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -216,6 +221,28 @@ def relatives(messages: pa.Table, percent: int) -> pa.Table:
                      "needed": np.r_[np.minimum(matches[a], matches[b]), np.zeros_like(chained)]})
 
 
+def candidates(docs: DataFrame, rows: DataFrame, width: int, percent: int, cut: bool) -> DataFrame:
+    """``node, group_id`` of the sets that may have similar ones, which are all in the same group. ``rows`` is the survey of ``docs``."""
+    total = rows.agg(F.sum("n")).first()[0] or 0
+    buckets = 1 + total * (100 - percent) * 17 // 1000 // BUCKET
+    sent = lookups(docs, shingle_counts(rows), width, percent, buckets, cut)
+    pairs = (sent.groupBy("bucket").applyInArrow(lambda t: relatives(t, percent), "a long, b long, shared long, needed long")
+             .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed")).filter("shared >= needed"))
+    return connected_components(pairs.select("a", "b"))
+
+
+def split_large(related: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``related`` with families of more than FAMILY shingles split into those that single shingles leave."""
+    large = related.groupBy("group_id").agg(F.sum("n").alias("weight")).filter(F.col("weight") > FAMILY).select("group_id")
+    if large.isEmpty():
+        return related
+    sets = related.join(large, "group_id", "left_semi").drop("group_id")
+    ids = sets.select(F.col("id").alias("_id"))
+    own = mark_ids(docs, sets.select("id"), "id").filter("_marked").join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").select("id", "text")
+    families = candidates(own, survey(own, width), width, percent, cut=False)
+    return materialize(related.join(large, "group_id", "left_anti").unionByName(sets.join(families, "node")), "shingle-families-split")
+
+
 def compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Compare all sets of a family, or of two parts of a large one.
 
@@ -273,14 +300,9 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
     own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     rows = survey(own, width)
     members = rows.filter("block is null").select("id", "node", "n")
-    total = members.agg(F.sum("n")).first()[0] or 0
-    buckets = 1 + total * (100 - percent) * 17 // 1000 // BUCKET
-    sent = lookups(own, shingle_counts(rows), width, percent, buckets)
-    pairs = (sent.groupBy("bucket").applyInArrow(lambda t: relatives(t, percent), "a long, b long, shared long, needed long")
-             .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed")).filter("shared >= needed"))
-    families = connected_components(pairs.select("a", "b"))
+    families = candidates(own, rows, width, percent, cut=percent >= CUT_FROM)
     sets = members.filter("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n"))
-    related = materialize(sets.join(families, "node"), "shingle-families")
+    related = split_large(materialize(sets.join(families, "node"), "shingle-families"), own, width, percent)
     # Small families share a task; a large one is cut into parts, and every two parts meet in a task.
     weight = related.groupBy("group_id").agg(F.sum("n").alias("weight")).withColumn("parts", F.ceil(F.col("weight") / FAMILY))
     tasks = 1 + (related.agg(F.sum("n")).first()[0] or 0) * 2 // FAMILY
