@@ -110,6 +110,22 @@ def test_long_topics_are_looked_at_in_blocks(spark, monkeypatch):
         (p, i, i + 7) for p in (0, 1) for i in range(0, 32, 8)]
 
 
+def test_large_batches_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_MESSAGES", 1000)
+    monkeypatch.setattr(S, "BLOCK_BITS", 3)
+    out, used = work_path(spark, "large-batch"), []
+
+    def counted(rows):
+        used.append(rows.rdd.getNumPartitions())
+        return rows
+
+    messages = spark.range(12_000).selectExpr("binary(null) AS key", "binary('v') AS value", "'t' AS topic", "0 AS partition", "id AS offset",
+                                              "timestamp(null) AS timestamp")
+    S.distinct_message_sink(out, counted)(messages, 0)
+    assert used == [13] and spark.read.parquet(out).count() == 12_000
+    assert spark.read.parquet(f"{out}-offsets/0").count() == 1500
+
+
 def test_line_terminators_stay_in_tokens(spark):
     df = spark.createDataFrame([("hello \r",), ("12\r",), ("5\n",), ("12",)], "line string")
     assert [r[0] for r in df.select(tokens_space("line")).collect()][0] == ["hello", "\r"]
